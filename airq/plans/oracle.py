@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, over the
+input tables registered as views under their names. Tests compare the Spark
+results with these."""
+
+ORACLE_SQL: dict[str, str] = {}
