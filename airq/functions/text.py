@@ -57,18 +57,10 @@ def finite_or_null(c: ColumnLike) -> Column:
 
 
 # M/d/yyyy with an optional H:mm:ss and an optional AM/PM marker.
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2}):([0-9]{2})(?: ([AaPp][Mm]))?)?$"
-# yyyy-M-d with an optional H:mm:ss after a space or a T.
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2}))?$"
-# Text the ISO cast may read: it must start with a full yyyy-MM-dd date.
-_ISO_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-
-
-def _canonical(y: Column, m: Column, d: Column, hh: Column, mi: Column, ss: Column) -> Column:
-    return F.concat(
-        y, F.lit("-"), F.lpad(m, 2, "0"), F.lit("-"), F.lpad(d, 2, "0"), F.lit(" "),
-        F.lpad(hh, 2, "0"), F.lit(":"), mi, F.lit(":"), ss,
-    )
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2}(?: [AaPp][Mm])?)?$"
+# yyyy-M-d with an optional H:mm:ss after a space or a T, or any text starting
+# with a full yyyy-MM-dd date: both are read by the ISO cast.
+_ISO = r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T][0-9]{1,2}:[0-9]{2}:[0-9]{2})?$|[0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 
 def parse_event_ts(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
@@ -79,45 +71,36 @@ def parse_event_ts(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> C
     ``M/d/yyyy`` and ``yyyy-M-d`` at midnight, then any ISO date-time that
     starts with a full ``yyyy-MM-dd`` date (fractions kept, a trailing ``Z``
     or offset ignored). Impossible dates and anything else give null.
+
+    Month/day/year text is split into its parts and rebuilt as ISO text; the
+    cast to ``timestamp_ntz`` then validates the calendar and never applies a
+    session time zone.
     """
     t = clean_text(c, null_words)
+    parts = F.split(t, "[/ :]")
+    n = F.size(parts)
 
-    def us(i: int) -> Column:
-        return F.regexp_extract(t, _US, i)
-
-    def ymd(i: int) -> Column:
-        return F.regexp_extract(t, _YMD, i)
-
-    us_match = t.rlike(_US)
-    h = us(4)
-    marker = F.lower(us(7))
-    h_int = h.cast("int")
-    hour12 = (h_int % 12 + F.when(marker == "pm", 12).otherwise(0)).cast("string")
-    us_hour = (
-        F.when(h == "", F.lit("00"))
-        .when(marker == "", h)
-        .when((h_int >= 1) & (h_int <= 12), hour12)
-    )
-    us_text = _canonical(
-        us(3), us(1), us(2), us_hour,
-        F.when(h == "", F.lit("00")).otherwise(us(5)),
-        F.when(h == "", F.lit("00")).otherwise(us(6)),
+    def part(i: int) -> Column:
+        return F.get(parts, i)
+
+    h = part(3).try_cast("int")
+    marker = F.lower(part(6))
+    hour = (
+        F.when(n == 6, part(3))
+        .when((h >= 1) & (h <= 12), (h % 12 + F.when(marker == "pm", 12).otherwise(0)).cast("string"))
     )
-    y_h = ymd(4)
-    ymd_text = _canonical(
-        ymd(1), ymd(2), ymd(3),
-        F.when(y_h == "", F.lit("00")).otherwise(y_h),
-        F.when(y_h == "", F.lit("00")).otherwise(ymd(5)),
-        F.when(y_h == "", F.lit("00")).otherwise(ymd(6)),
+    us_text = F.when(
+        n == 3, F.concat_ws("-", part(2), part(0), part(1))
+    ).otherwise(
+        F.concat(F.concat_ws("-", part(2), part(0), part(1)), F.lit(" "), F.concat_ws(":", hour, part(4), part(5)))
     )
     return (
-        F.when(us_match, us_text.try_cast("timestamp_ntz"))
-        .when(t.rlike(_YMD), ymd_text.try_cast("timestamp_ntz"))
-        .when(t.rlike(_ISO_PREFIX), t.try_cast("timestamp_ntz"))
+        F.when(t.rlike(_US) & (n > 0), F.when((n == 3) | hour.isNotNull(), us_text.try_cast("timestamp_ntz")))
+        .when(t.rlike(_ISO), t.try_cast("timestamp_ntz"))
     )
 
 
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def calendar_day(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
@@ -128,13 +111,10 @@ def calendar_day(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Col
     """
     t = clean_text(c, null_words)
     token = F.regexp_extract(t, r"^(\S+)", 1)
+    mdy = F.split(token, "/")
     fallback = F.when(
         token.rlike(_US_DATE),
-        F.concat(
-            F.regexp_extract(token, _US_DATE, 3), F.lit("-"),
-            F.lpad(F.regexp_extract(token, _US_DATE, 1), 2, "0"), F.lit("-"),
-            F.lpad(F.regexp_extract(token, _US_DATE, 2), 2, "0"),
-        ).try_cast("date"),
+        F.concat_ws("-", F.get(mdy, 2), F.get(mdy, 0), F.get(mdy, 1)).try_cast("date"),
     )
     return F.coalesce(parse_event_ts(c, null_words).cast("date"), fallback)
 

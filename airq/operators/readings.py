@@ -53,15 +53,20 @@ def typed_readings(
     return df.select(*reading_columns(b, df, null_words))
 
 
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Readings with a sensor, a timestamp and at least one pollutant."""
-    return readings.where(
+def is_clean() -> Column:
+    """True for a reading with a sensor, a timestamp and at least one pollutant."""
+    return (
         F.col("sensor_id").isNotNull()
         & F.col("event_ts").isNotNull()
         & (F.col("pm25").isNotNull() | F.col("no2").isNotNull())
     )
 
 
+def clean_readings(readings: DataFrame) -> DataFrame:
+    """Readings with a sensor, a timestamp and at least one pollutant."""
+    return readings.where(is_clean())
+
+
 def located_readings(readings: DataFrame) -> DataFrame:
     """Readings that carry both coordinates."""
     return readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())

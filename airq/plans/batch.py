@@ -10,19 +10,13 @@ compute one report straight from the export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.functions.text import calendar_day, clean_text, lenient_double, parse_event_ts
 from airq.operators.columns import bind_columns, binding_table, header_table, normalize_columns
-from airq.operators.indicators import (
-    daily_mean,
-    exceedance_counts,
-    first_non_null,
-    mean_by_sensor,
-    top_k,
-)
-from airq.operators.readings import clean_readings, located_readings, threshold_readings, typed_readings
+from airq.operators.indicators import first_non_null, top_k
+from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
 from airq.operators.sampling import first_rows, fixed_size_sample
 from airq.plans.tables import row_identity, table
 from airq.schema import PM25_THRESHOLD
@@ -46,24 +40,48 @@ def export_readings(spark: SparkSession, data_dir: str, name: str = WIDE) -> Dat
     return typed_readings(table(spark, data_dir, name))
 
 
-def per_sensor_measures(clean: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
-    """Every per-sensor figure the reports need, in one aggregation over clean readings."""
+def per_sensor_measures(readings: DataFrame, threshold: float = PM25_THRESHOLD, where: Column | None = None) -> DataFrame:
+    """Every per-sensor figure the reports need, in one aggregation.
+
+    ``where`` selects the readings that count (the clean ones). It is applied
+    inside the aggregate rather than as a filter, so the parse of each raw
+    row runs once, after the scan is spread, instead of again in a pushed
+    filter. Sensors without a selected reading are dropped.
+    """
+    ok = where if where is not None else F.lit(True)
     order = ["event_ts"]
-    return clean.groupBy("sensor_id").agg(
-        first_non_null("sensor_name", order).alias("sensor_name"),
-        F.avg("pm25").alias("avg_pm25"),
-        F.avg("no2").alias("avg_no2"),
-        F.count_if(F.col("pm25") > F.lit(threshold)).alias("exceedance_count"),
-        first_non_null("latitude", order).alias("latitude"),
-        first_non_null("longitude", order).alias("longitude"),
+    return (
+        readings.groupBy("sensor_id")
+        .agg(
+            F.count_if(ok).alias("_n"),
+            first_non_null(F.when(ok, F.col("sensor_name")), order).alias("sensor_name"),
+            F.avg(F.when(ok, F.col("pm25"))).alias("avg_pm25"),
+            F.avg(F.when(ok, F.col("no2"))).alias("avg_no2"),
+            F.count_if(ok & (F.col("pm25") > F.lit(threshold))).alias("exceedance_count"),
+            first_non_null(F.when(ok, F.col("latitude")), order).alias("latitude"),
+            first_non_null(F.when(ok, F.col("longitude")), order).alias("longitude"),
+        )
+        .where((F.col("_n") > 0) & F.col("sensor_id").isNotNull())
+        .drop("_n")
+    )
+
+
+def daily_pm25(readings: DataFrame, where: Column | None = None) -> DataFrame:
+    """Mean PM2.5 per calendar day over the selected readings with a PM2.5 value."""
+    ok = (where if where is not None else F.lit(True)) & F.col("pm25").isNotNull() & F.col("event_date").isNotNull()
+    return (
+        readings.groupBy("event_date")
+        .agg(F.avg(F.when(ok, F.col("pm25"))).alias("avg_pm25"), F.count_if(ok).alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
     )
 
 
-def reports_from_clean(clean: DataFrame, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
-    """The five reports as (frame, sort order, single file) from clean readings."""
-    sensors = per_sensor_measures(clean, threshold)
+def reports_from_readings(readings: DataFrame, where: Column | None, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
+    """The five reports as (frame, sort order, single file) over the selected readings."""
+    sensors = per_sensor_measures(readings, threshold, where)
     return {
-        "avg_pm25_by_day": (daily_mean(clean, "pm25"), ["event_date"], True),
+        "avg_pm25_by_day": (daily_pm25(readings, where), ["event_date"], True),
         "avg_no2_by_sensor": (sensors.where(F.col("avg_no2").isNotNull()).select("sensor_id", "avg_no2"), ["sensor_id"], False),
         "top_pm25_sensors": (top_k(sensors.where(F.col("avg_pm25").isNotNull()), "avg_pm25", k), ["rank"], True),
         "pm25_exceedances": (
@@ -90,15 +108,17 @@ def run_batch_reports(raw: DataFrame, out_dir: str, work_dir: str, threshold: fl
     """Wide export to five headered CSV reports under ``out_dir``; returns report paths.
 
     Headers are normalized and bound by alias (a missing required column
-    fails, listing the available ones). Clean readings are written once to
-    ``work_dir`` as Parquet, so every report scans a compact typed table.
+    fails, listing the available ones). Typed readings with a ``clean`` flag
+    are written once to ``work_dir`` as Parquet, so the raw text is parsed a
+    single time and every report scans a compact typed table, with the flag
+    pushed into the scan.
     """
     spark = raw.sparkSession
-    clean_path = f"{work_dir}/clean_readings"
-    clean_readings(typed_readings(raw)).write.mode("overwrite").parquet(clean_path)
-    clean = spark.read.parquet(clean_path)
+    typed_path = f"{work_dir}/readings"
+    typed_readings(raw).withColumn("clean", is_clean()).write.mode("overwrite").parquet(typed_path)
+    clean = spark.read.parquet(typed_path).where(F.col("clean"))
     paths = {}
-    for name, (df, order, single) in reports_from_clean(clean, threshold, k).items():
+    for name, (df, order, single) in reports_from_readings(clean, None, threshold, k).items():
         paths[name] = f"{out_dir}/{name}"
         write_csv_report(df, paths[name], order_by=order, single_file=single)
     return paths
@@ -112,14 +132,7 @@ def batch_sensor_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _single_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    clean = clean_readings(export_readings(spark, data_dir))
-    df, order, single = reports_from_clean(clean)[name]
-    if name == "avg_no2_by_sensor":
-        df, order, single = mean_by_sensor(clean, "no2"), ["sensor_id"], False
-    elif name == "pm25_exceedances":
-        df = exceedance_counts(clean, keep_zeros=False).select("sensor_id", F.col("exceedance_count").cast("long"))
-    elif name == "top_pm25_sensors":
-        df = top_k(mean_by_sensor(clean, "pm25"), "avg_pm25")
+    df, order, single = reports_from_readings(export_readings(spark, data_dir), is_clean())[name]
     path = f"{scratch_dir(spark, name)}/{name}"
     write_csv_report(df, path, order_by=order, single_file=single)
     return read_report(spark, path, name)

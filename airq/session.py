@@ -28,6 +28,7 @@ def build_session(app_name: str = "airq", master: str | None = None, conf: dict[
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf or {})
     for k, v in settings.items():
