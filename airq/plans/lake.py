@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.functions.text import clean_text, day_text, hour_text, parse_event_ts, row_key
+from airq.operators.detect import detect_and_load
 from airq.operators.indicators import sensor_map
 from airq.operators.lake import lake_events, lake_indicators, lake_readings, well_formed
 from airq.operators.serving import (
@@ -73,6 +74,13 @@ def lake_to_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def format_detecting_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving input read from every lake and raw-export file, each in its detected format."""
+    lake_files = table(spark, data_dir, LAKE).select("file_name", "line", F.col("_metadata.row_index").alias("pos"))
+    raw_files = table(spark, data_dir, "measurement_lines").select("file_name", "line", F.col("byte_offset").alias("pos"))
+    return detect_and_load(lake_files.unionByName(raw_files), "pos")
+
+
 def serving_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven serving cells of every servable lake event, also written as headerless CSV."""
     export = serving_export(serving_rows(_events(spark, data_dir)))

@@ -62,3 +62,27 @@ def publish_measurements(spark: SparkSession, data_dir: str, topic: str = "airq.
     msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
     decoded = decode_payloads(msgs.withColumn("k", F.col("key").cast("string")), keep=("k",))
     return decoded.select(F.col("k").alias("key"), *[c for c in decoded.columns if c not in ("k",)])
+
+
+def run_end_to_end(raw: DataFrame, serving: DataFrame, root: str, topic: str = "airq.readings.v1") -> dict:
+    """The whole run: publish the export, stream it into the lake, compute the
+    lake indicators and load the serving table. Returns what each step wrote."""
+    from airq.plans.lake import run_lake_indicators, run_serving_load
+    from airq.sources.files import read_lake
+    from airq.streaming.ingest import message_stream, start_ingest
+
+    spark = raw.sparkSession
+    publish(canonical_events(raw), topic, folder=f"{root}/topic")
+    start_ingest(
+        message_stream(spark, f"{root}/topic"), f"{root}/lake", f"{root}/_checkpoints/raw_events", available_now=True
+    ).awaitTermination()
+    events = read_lake(spark, f"{root}/lake")
+    indicator_rows = run_lake_indicators(events, f"{root}/indicators")
+    load = run_serving_load(events, serving, f"{root}/serving")
+    return {"indicators": indicator_rows, "serving": load}
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run over the wide export and the serving table; returns the lake indicators."""
+    run = run_end_to_end(table(spark, data_dir, "air_measurements"), table(spark, data_dir, "air_serving"), scratch_dir(spark, "end_to_end"))
+    return run["indicators"]
