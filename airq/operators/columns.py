@@ -64,8 +64,9 @@ def bind_columns(
 
     An exact match wins first, aliases tried in order. Otherwise the first
     alias contained in a column name, scanning columns in order and skipping
-    columns already bound exactly to another field (so ``lat`` does not bind
-    to ``relative_humidity`` when that column is humidity's). A missing
+    columns already bound to another field, exactly or by an earlier field's
+    substring match (so ``lat`` does not bind to ``relative_humidity`` when
+    that column is humidity's). A missing
     required field raises and lists the available columns.
     """
     overrides = dict(overrides or {})
@@ -75,14 +76,15 @@ def bind_columns(
             bound[field] = overrides[field]
             continue
         bound[field] = next((a for a in names if a in columns), None)
-    exact = {col: field for field, col in bound.items() if col is not None}
+    taken = {col: field for field, col in bound.items() if col is not None}
     for field, names in aliases.items():
         if bound[field] is not None:
             continue
         for alias in names:
-            hit = next((c for c in columns if alias in c and exact.get(c, field) == field), None)
+            hit = next((c for c in columns if alias in c and taken.get(c, field) == field), None)
             if hit is not None:
                 bound[field] = hit
+                taken[hit] = field
                 break
     missing = [f for f in required if bound.get(f) is None]
     if missing:

@@ -21,9 +21,9 @@ from airq.functions.text import trim_space
 _LOW = -(2**63)
 
 
-def non_blank(df: DataFrame) -> DataFrame:
-    """Rows with at least one cell holding non-white-space text."""
-    cells = [trim_space(F.col(f"`{c}`").cast("string")) for c in df.columns]
+def non_blank(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows with at least one cell holding non-white-space text (``ignore`` names columns not to look at)."""
+    cells = [trim_space(F.col(f"`{c}`").cast("string")) for c in df.columns if c not in ignore]
     return df.where(F.length(F.concat_ws("", *cells)) > 0)
 
 
@@ -33,6 +33,7 @@ def fixed_size_sample(
     seed: int = 42,
     identity: Sequence[Column] | None = None,
     buckets: int = 1024,
+    ignore: Sequence[str] = (),
 ) -> DataFrame:
     """``min(n, non-blank rows)`` non-blank rows drawn uniformly without replacement.
 
@@ -42,7 +43,7 @@ def fixed_size_sample(
     """
     if n <= 0:
         raise ValueError(f"sample size must be positive, got {n}")
-    rows = non_blank(df)
+    rows = non_blank(df, ignore)
     ident = list(identity) if identity is not None else [F.col(f"`{c}`") for c in df.columns]
     keyed = rows.withColumn("_h", F.xxhash64(F.lit(seed), *ident))
     total = rows.count()

@@ -50,11 +50,17 @@ def serving_export(rows: DataFrame) -> DataFrame:
     return rows.select(*EXPORT_COLUMNS)
 
 
+def serving_load_counters() -> tuple[Column, Column]:
+    """Aggregate expressions over lake events: rows written and lines skipped by the load."""
+    sensor = clean_text("sensor_id")
+    ts = parse_event_ts("event_time")
+    ok = F.col("raw_value").isNull() & sensor.isNotNull() & ts.isNotNull()
+    return F.count_if(ok).alias("written"), F.count_if(~ok).alias("skipped")
+
+
 def serving_load_counts(events: DataFrame) -> DataFrame:
     """One row: rows written (before key collisions) and lines skipped; they add up to the lines read."""
-    _, _, servable = _servable(events)
-    ok = F.col("raw_value").isNull() & servable
-    return events.agg(F.count_if(ok).alias("written"), F.count_if(~ok).alias("skipped"))
+    return events.agg(*serving_load_counters())
 
 
 def as_table_rows(rows: DataFrame, loaded_at: _dt.datetime) -> DataFrame:

@@ -18,7 +18,7 @@ from airq.operators.columns import bind_columns, binding_table, header_table, no
 from airq.operators.indicators import first_non_null, top_k
 from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
 from airq.operators.sampling import first_rows, fixed_size_sample
-from airq.plans.tables import row_identity, table
+from airq.plans.tables import row_identity, spread, table
 from airq.schema import PM25_THRESHOLD
 from airq.session import scratch_dir
 from airq.sinks.files import write_csv_report
@@ -222,8 +222,11 @@ def bind_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_measurements(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
     """A seeded fixed-size sample of the wide export, written as one headered CSV."""
-    raw = table(spark, data_dir, WIDE)
-    sample = fixed_size_sample(raw, n, seed, identity=row_identity())
+    raw = table(spark, data_dir, WIDE, spread_out=False)
+    file_path, row_index = row_identity()
+    keyed = spread(raw.withColumns({"_file": file_path, "_row": row_index}))
+    sample = fixed_size_sample(keyed, n, seed, identity=[F.col("_file"), F.col("_row")], ignore=("_file", "_row"))
+    sample = sample.drop("_file", "_row")
     path = f"{scratch_dir(spark, 'sample')}/sample"
     write_csv_report(sample, path, single_file=True)
     return sample
@@ -231,5 +234,5 @@ def sample_measurements(spark: SparkSession, data_dir: str, n: int = 100_000, se
 
 def first_rows_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the wide export in file order (a preview; 0 means all)."""
-    return first_rows(table(spark, data_dir, WIDE), n, order=row_identity())
+    return first_rows(table(spark, data_dir, WIDE, spread_out=False), n, order=row_identity())
 

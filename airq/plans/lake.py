@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airq.functions.text import clean_text, day_text, hour_text, parse_event_ts, row_key
@@ -18,6 +18,7 @@ from airq.operators.serving import (
     key_lookup,
     next_load_time,
     serving_export,
+    serving_load_counters,
     serving_load_counts,
     serving_rows,
     upsert,
@@ -76,7 +77,7 @@ def lake_to_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_detecting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving input read from every lake and raw-export file, each in its detected format."""
-    lake_files = table(spark, data_dir, LAKE).select("file_name", "line", F.col("_metadata.row_index").alias("pos"))
+    lake_files = table(spark, data_dir, LAKE, spread_out=False).select("file_name", "line", F.col("_metadata.row_index").alias("pos"))
     raw_files = table(spark, data_dir, "measurement_lines").select("file_name", "line", F.col("byte_offset").alias("pos"))
     return detect_and_load(lake_files.unionByName(raw_files), "pos")
 
@@ -110,12 +111,20 @@ def day_hour_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_serving_load(events: DataFrame, existing: DataFrame, out_dir: str) -> dict:
     """Export, count and upsert lake events into the serving table; writes a new snapshot.
 
-    Returns the paths written and the load counts. The merged table is a new
+    The lake is parsed once: the new keyed rows are written as Parquet while
+    the load counts are observed on the same pass. The headerless export and
+    the upsert then read that compact table. The merged table is a new
     snapshot folder sorted by row key; the existing table is never touched.
+    Returns the paths written, the load counts and the load time.
     """
-    rows = serving_rows(events)
+    spark = events.sparkSession
+    written, skipped = serving_load_counters()
+    obs = Observation("serving_load_counts")
+    new_path = f"{out_dir}/new_rows"
+    serving_rows(events.observe(obs, written, skipped)).write.mode("overwrite").parquet(new_path)
+    counts = {k: int(v) for k, v in obs.get.items()}
+    rows = spark.read.parquet(new_path)
     write_headerless_csv(serving_export(rows), f"{out_dir}/export")
-    counts = serving_load_counts(events).first().asDict()
     loaded_at = next_load_time(existing)
     merged = upsert(existing, as_table_rows(rows, loaded_at))
     snapshot = f"{out_dir}/snapshot-{loaded_at:%Y%m%dT%H%M%S%f}"
@@ -134,9 +143,9 @@ def serving_key_lookup(
     start: dt.datetime = dt.datetime(2025, 7, 1), end: dt.datetime = dt.datetime(2025, 7, 2),
 ) -> DataFrame:
     """Serving rows of one sensor in a time range, through the row key."""
-    return key_lookup(table(spark, data_dir, SERVING), sensor_key, start, end)
+    return key_lookup(table(spark, data_dir, SERVING, spread_out=False), sensor_key, start, end)
 
 
 def serving_first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` serving rows in key order."""
-    return first_rows(table(spark, data_dir, SERVING), n)
+    return first_rows(table(spark, data_dir, SERVING, spread_out=False), n)
