@@ -80,16 +80,21 @@ def upsert(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge new rows into the table: one row per key, a new row replaces an old one entirely.
 
     Among new rows sharing a key the winner has the latest ingestion time
-    text, then the greatest sensor id. Keys without a new row keep their old
-    row. One shuffle on ``row_key``; ``max_by`` is aggregated map-side first.
+    text, then the greatest sensor id (``max_by``, aggregated map-side before
+    the shuffle of the new rows only). Old rows are kept unless their key has
+    a new row: a left anti join, which adaptive execution runs as a broadcast
+    of the new keys when their measured size is small (the existing table is
+    then filtered in place, never shuffled) and as a sort-merge join beyond.
     """
     cols = ["row_key", "sensor_id", "m", "l", "t", "loaded_at"]
-    old = existing.select(*cols, F.lit(0).alias("_new"), F.lit(None).cast("string").alias("ingestion_time"))
-    new = new_rows.select(*cols, F.lit(1).alias("_new"), "ingestion_time")
-    both = old.unionByName(new)
-    rank = F.struct("_new", "ingestion_time", "sensor_id")
-    merged = both.groupBy("row_key").agg(F.max_by(F.struct(*cols[1:]), rank).alias("r"))
-    return merged.select("row_key", "r.*")
+    rank = F.struct("ingestion_time", "sensor_id")
+    winners = (
+        new_rows.groupBy("row_key")
+        .agg(F.max_by(F.struct(*cols[1:]), rank).alias("r"))
+        .select("row_key", "r.*")
+    )
+    kept = existing.select(*cols).join(winners.select("row_key"), "row_key", "left_anti")
+    return kept.unionByName(winners)
 
 
 def next_load_time(existing: DataFrame) -> _dt.datetime:
