@@ -70,6 +70,22 @@ def dead_letter_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters(table(spark, data_dir, MESSAGES))
 
 
+def kafka_snapshot(spark: SparkSession, bootstrap_servers: str, topic: str, n: int = 500) -> DataFrame:
+    """At most ``n`` messages of a Kafka topic from the earliest offsets; a batch read commits nothing.
+
+    Needs the Spark Kafka connector on the classpath.
+    """
+    msgs = (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("endingOffsets", "latest")
+        .load()
+    )
+    return topic_snapshot(msgs, n)
+
+
 def topic_snapshot_from_earliest(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
     """At most ``n`` messages from the earliest offsets, committing nothing."""
     return topic_snapshot(table(spark, data_dir, MESSAGES), n)

@@ -117,13 +117,16 @@ def start_ingest(
     return _trigger(w, available_now, interval).start()
 
 
-def _start_complete(agg: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None, name: str) -> StreamingQuery:
-    w = (
-        agg.writeStream.queryName(name)
-        .outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(out))
-    )
+def _start_complete(
+    agg: DataFrame, out: str | None, checkpoint: str, available_now: bool, interval: str | None, name: str
+) -> StreamingQuery:
+    # With no output folder the whole result is printed each micro-batch,
+    # untruncated (a console view for small demonstrations).
+    w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
+    if out is None:
+        w = w.format("console").option("truncate", "false").option("numRows", "1000000")
+    else:
+        w = w.foreachBatch(_snapshot_writer(out))
     return _trigger(w, available_now, interval).start()
 
 
