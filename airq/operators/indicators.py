@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airq.functions.aggregates import mean
 from airq.schema import PM25_THRESHOLD
 
 
@@ -27,7 +28,7 @@ def daily_mean(readings: DataFrame, value: str = "pm25", day: str = "event_date"
     return (
         readings.where(F.col(day).isNotNull() & F.col(value).isNotNull())
         .groupBy(day)
-        .agg(F.avg(value).alias(name or f"avg_{value}"))
+        .agg(mean(value).alias(name or f"avg_{value}"))
     )
 
 
@@ -36,7 +37,7 @@ def mean_by_sensor(readings: DataFrame, value: str, key: str = "sensor_id", name
     return (
         readings.where(F.col(key).isNotNull() & F.col(value).isNotNull())
         .groupBy(key)
-        .agg(F.avg(value).alias(name or f"avg_{value}"))
+        .agg(mean(value).alias(name or f"avg_{value}"))
     )
 
 
@@ -87,8 +88,8 @@ def sensor_summary(clean: DataFrame) -> DataFrame:
     order = ["event_ts"]
     summary = clean.groupBy("sensor_id").agg(
         first_non_null("sensor_name", order).alias("sensor_name"),
-        F.avg("pm25").alias("avg_pm25"),
-        F.avg("no2").alias("avg_no2"),
+        mean("pm25").alias("avg_pm25"),
+        mean("no2").alias("avg_no2"),
         first_non_null("latitude", order).alias("latitude"),
         first_non_null("longitude", order).alias("longitude"),
     )
@@ -109,8 +110,8 @@ def sensor_map(events: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return located.groupBy("sensor_id").agg(
         first["lat"].alias("latitude"),
         first["lon"].alias("longitude"),
-        F.avg("pm25").alias("avg_pm25"),
-        F.avg("no2").alias("avg_no2"),
+        mean("pm25").alias("avg_pm25"),
+        mean("no2").alias("avg_no2"),
     )
 
 
@@ -119,7 +120,7 @@ def headline_kpis(events: DataFrame, threshold: float = PM25_THRESHOLD) -> DataF
     return events.agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("sensor_id").alias("sensors"),
-        F.avg("pm25").alias("avg_pm25"),
+        mean("pm25").alias("avg_pm25"),
         F.count_if(F.col("pm25") > F.lit(threshold)).alias("exceedances"),
     )
 

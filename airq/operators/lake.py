@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airq.functions.aggregates import mean
 from airq.functions.text import calendar_day, clean_text, parse_event_ts
 from airq.schema import LAKE_SCHEMA
 
@@ -75,8 +76,8 @@ def lake_indicators(events: DataFrame, threshold: float) -> DataFrame:
     ok = well_formed(events).select(calendar_day("event_time").alias("d"), "sensor_id", "pm25", "no2")
     groups = ok.groupingSets([["d"], ["sensor_id"]], "d", "sensor_id").agg(
         F.grouping_id().alias("g"),
-        F.avg("pm25").alias("avg_pm25"),
-        F.avg("no2").alias("avg_no2"),
+        mean("pm25").alias("avg_pm25"),
+        mean("no2").alias("avg_no2"),
         F.count_if(F.col("pm25") > F.lit(threshold)).alias("exc"),
     )
     by_day = F.col("g") == 1

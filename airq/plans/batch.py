@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.functions.aggregates import mean
 from airq.functions.text import calendar_day, clean_text, lenient_double, parse_event_ts
 from airq.operators.columns import bind_columns, binding_table, header_table, normalize_columns
 from airq.operators.indicators import first_non_null, top_k
@@ -55,8 +56,8 @@ def per_sensor_measures(readings: DataFrame, threshold: float = PM25_THRESHOLD,
         .agg(
             F.count_if(ok).alias("_n"),
             first_non_null(F.when(ok, F.col("sensor_name")), order).alias("sensor_name"),
-            F.avg(F.when(ok, F.col("pm25"))).alias("avg_pm25"),
-            F.avg(F.when(ok, F.col("no2"))).alias("avg_no2"),
+            mean(F.when(ok, F.col("pm25"))).alias("avg_pm25"),
+            mean(F.when(ok, F.col("no2"))).alias("avg_no2"),
             F.count_if(ok & (F.col("pm25") > F.lit(threshold))).alias("exceedance_count"),
             first_non_null(F.when(ok, F.col("latitude")), order).alias("latitude"),
             first_non_null(F.when(ok, F.col("longitude")), order).alias("longitude"),
@@ -71,7 +72,7 @@ def daily_pm25(readings: DataFrame, where: Column | None = None) -> DataFrame:
     ok = (where if where is not None else F.lit(True)) & F.col("pm25").isNotNull() & F.col("event_date").isNotNull()
     return (
         readings.groupBy("event_date")
-        .agg(F.avg(F.when(ok, F.col("pm25"))).alias("avg_pm25"), F.count_if(ok).alias("_n"))
+        .agg(mean(F.when(ok, F.col("pm25"))).alias("avg_pm25"), F.count_if(ok).alias("_n"))
         .where(F.col("_n") > 0)
         .drop("_n")
     )

@@ -74,6 +74,14 @@ def _day(x: str) -> str:
     return f"coalesce(CAST({_ts(x)} AS DATE), {fallback})"
 
 
+def _mean(x: str) -> str:
+    """The order-independent mean: decimal sum at six places, divided once."""
+    return (
+        f"(CASE WHEN max(abs({x})) < 1e17 THEN CAST(sum(TRY_CAST({x} AS DECIMAL(24,6))) AS DOUBLE) / count({x}) "
+        f"ELSE avg({x}) END)"
+    )
+
+
 READINGS_SQL = f"""
 SELECT {_clean('datasourceid')} AS sensor_id,
        {_clean('sensor_name')} AS sensor_name,
@@ -95,18 +103,18 @@ WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL AND (pm25 IS NOT NULL OR no
 """
 
 DAILY_PM25_REPORT_SQL = f"""
-SELECT event_date, avg(pm25) AS avg_pm25 FROM ({CLEAN_READINGS_SQL})
+SELECT event_date, {_mean('pm25')} AS avg_pm25 FROM ({CLEAN_READINGS_SQL})
 WHERE pm25 IS NOT NULL GROUP BY event_date
 """
 
 AVG_NO2_REPORT_SQL = f"""
-SELECT sensor_id, avg(no2) AS avg_no2 FROM ({CLEAN_READINGS_SQL})
+SELECT sensor_id, {_mean('no2')} AS avg_no2 FROM ({CLEAN_READINGS_SQL})
 WHERE no2 IS NOT NULL GROUP BY sensor_id
 """
 
 TOP_PM25_REPORT_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_pm25 DESC, sensor_id) AS INTEGER) AS rank, sensor_id, avg_pm25
-FROM (SELECT sensor_id, avg(pm25) AS avg_pm25 FROM ({CLEAN_READINGS_SQL}) WHERE pm25 IS NOT NULL GROUP BY sensor_id)
+FROM (SELECT sensor_id, {_mean('pm25')} AS avg_pm25 FROM ({CLEAN_READINGS_SQL}) WHERE pm25 IS NOT NULL GROUP BY sensor_id)
 QUALIFY rank <= 10
 """
 
@@ -119,8 +127,8 @@ SENSOR_MAP_REPORT_SQL = f"""
 SELECT * FROM (
   SELECT sensor_id,
          arg_min(sensor_name, (event_ts, sensor_name)) FILTER (WHERE sensor_name IS NOT NULL) AS sensor_name,
-         avg(pm25) AS avg_pm25,
-         avg(no2) AS avg_no2,
+         {_mean('pm25')} AS avg_pm25,
+         {_mean('no2')} AS avg_no2,
          arg_min(latitude, (event_ts, latitude)) FILTER (WHERE latitude IS NOT NULL) AS latitude,
          arg_min(longitude, (event_ts, longitude)) FILTER (WHERE longitude IS NOT NULL) AS longitude
   FROM ({CLEAN_READINGS_SQL}) GROUP BY sensor_id)

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airq.functions.aggregates import MEAN_LIMIT, MEAN_SCALE, mean
 from airq.operators.messages import POSITION, decode_live, decode_payloads, to_lake_events
 from airq.schema import LAKE_SCHEMA, MESSAGE_SCHEMA, PM25_THRESHOLD
 
@@ -63,7 +64,7 @@ def lake_event_stream(messages: DataFrame, threshold: float = PM25_THRESHOLD) ->
 
 def sensor_averages(events: DataFrame) -> DataFrame:
     """Running mean PM2.5 and NO2 per sensor (null when a sensor has no value)."""
-    return events.groupBy("sensor_id").agg(F.avg("pm25").alias("avg_pm25"), F.avg("no2").alias("avg_no2"))
+    return events.groupBy("sensor_id").agg(mean("pm25").alias("avg_pm25"), mean("no2").alias("avg_no2"))
 
 
 def sensor_exceedances(events: DataFrame) -> DataFrame:
@@ -150,11 +151,14 @@ def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFr
     sensor (the null sensor included) and the KPIs are derived from it.
     """
     live = decode_live(messages.dropDuplicates(list(POSITION)))
+    pm25 = F.col("pm25")
     return live.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum("pm25").alias("pm25_sum"),
-        F.count("pm25").alias("pm25_n"),
-        F.count_if(F.col("pm25") > F.lit(threshold)).alias("exceedances"),
+        F.sum(pm25.try_cast(f"decimal({18 + MEAN_SCALE},{MEAN_SCALE})")).alias("pm25_exact_sum"),
+        F.sum(pm25).alias("pm25_sum"),
+        F.max(F.abs(pm25)).alias("pm25_max_abs"),
+        F.count(pm25).alias("pm25_n"),
+        F.count_if(pm25 > F.lit(threshold)).alias("exceedances"),
     )
 
 
@@ -163,7 +167,9 @@ def kpis_from_state(state: DataFrame) -> DataFrame:
     return state.agg(
         F.sum("events").cast("long").alias("events"),
         F.count("sensor_id").cast("long").alias("sensors"),
-        (F.sum("pm25_sum") / F.sum("pm25_n")).alias("avg_pm25"),
+        F.when(
+            F.max("pm25_max_abs") < F.lit(MEAN_LIMIT), F.sum("pm25_exact_sum").cast("double") / F.sum("pm25_n")
+        ).otherwise(F.sum("pm25_sum") / F.sum("pm25_n")).alias("avg_pm25"),
         F.sum("exceedances").cast("long").alias("exceedances"),
     ).select(
         F.coalesce("events", F.lit(0)).alias("events"),
