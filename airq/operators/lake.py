@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airq.functions.aggregates import mean
+from airq.functions.json import is_json_object
 from airq.functions.text import calendar_day, clean_text, parse_event_ts
 from airq.schema import LAKE_SCHEMA
 
@@ -29,14 +30,19 @@ def data_file(file_name: Column | str = "file_name") -> Column:
 def lake_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Parse lake data-file lines with the fixed lake schema.
 
-    Missing keys give null and values are kept as written. A line that is not
-    one JSON object gives null fields and ``raw_value`` set to the line; with
-    ``strict`` the read fails on the first such line instead.
+    Missing keys give null and values are kept as written (a value of the
+    wrong type reads as null). A line that is not one JSON object gives null
+    fields and ``raw_value`` set to the line; with ``strict`` the read fails
+    on the first malformed line instead.
     """
     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
     opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "FAILFAST" if strict else "PERMISSIVE"}
     parsed = F.from_json(F.col("line"), schema, opts)
-    ok = F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    # A value of the wrong type (a quoted number, say) also marks the record;
+    # only lines flagged so are checked again for being one JSON object.
+    ok = F.coalesce(
+        parsed.isNotNull() & (parsed[_CORRUPT].isNull() | is_json_object(F.col("line"))), F.lit(False)
+    )
     return lines.where(data_file("file_name")).select(
         "file_name",
         *[F.when(ok, parsed[c]).alias(c) for c in LAKE_COLUMNS],

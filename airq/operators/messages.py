@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airq.functions.json import is_json_object
 from airq.functions.text import finite_or_null, lenient_double
 from airq.operators.readings import exceedance_flag
 from airq.schema import EVENT_FIELDS, EVENT_SCHEMA, PM25_THRESHOLD, UNKNOWN_SENSOR
@@ -98,11 +99,7 @@ def live_events(messages: DataFrame) -> DataFrame:
 
 def payload_is_object(value: Column | str = "value") -> Column:
     """True when the value is valid UTF-8 text holding one JSON object (NaN and Infinity allowed)."""
-    probe = T.StructType([T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(
-        payload_text(value), probe, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"}
-    )
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    return is_json_object(payload_text(value))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:

@@ -169,3 +169,84 @@ SELECT * FROM air_serving
 WHERE regexp_matches(row_key, '^REF-STATION-01_[0-9]{8}T[0-9]{6}$')
   AND row_key >= 'REF-STATION-01_20250701T000000' AND row_key < 'REF-STATION-01_20250702T000000'
 """
+
+
+# Lake lines: data files only; a line is an event when it is one JSON object.
+_NUMERIC = "('DOUBLE', 'UBIGINT', 'BIGINT', 'HUGEINT')"
+
+
+def _jnum(key: str) -> str:
+    return (
+        f"(CASE WHEN ok AND json_type(line, '$.{key}') IN {_NUMERIC} "
+        f"THEN CAST(json_extract(line, '$.{key}') AS DOUBLE) END)"
+    )
+
+
+def _jtext(key: str) -> str:
+    return f"(CASE WHEN ok THEN json_extract_string(line, '$.{key}') END)"
+
+
+LAKE_SCAN_SQL = f"""
+SELECT file_name,
+       {_jtext('event_time')} AS event_time,
+       {_jtext('ingestion_time')} AS ingestion_time,
+       {_jtext('sensor_id')} AS sensor_id,
+       {_jnum('pm25')} AS pm25, {_jnum('no2')} AS no2, {_jnum('temperature')} AS temperature,
+       {_jnum('humidity')} AS humidity, {_jnum('latitude')} AS latitude, {_jnum('longitude')} AS longitude,
+       (CASE WHEN ok AND json_type(line, '$.pm25_exceedance') IN ('UBIGINT', 'BIGINT')
+             THEN CAST(json_extract(line, '$.pm25_exceedance') AS INTEGER) END) AS pm25_exceedance,
+       (CASE WHEN NOT ok THEN line END) AS raw_value
+FROM (
+  SELECT file_name, line,
+         coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS ok
+  FROM lake_lines
+  WHERE NOT regexp_matches(file_name, '(^|/)[_.]') AND starts_with(regexp_extract(file_name, '([^/]*)$', 1), 'part')
+)
+"""
+
+_LAKE_EVENTS = f"""
+SELECT *, {_clean('sensor_id')} AS sid, {_ts('event_time')} AS ts FROM ({LAKE_SCAN_SQL}) WHERE raw_value IS NULL
+"""
+
+SERVING_LOAD_COUNTS_SQL = f"""
+SELECT count(*) FILTER (WHERE ok) AS written, count(*) FILTER (WHERE NOT ok) AS skipped
+FROM (SELECT raw_value IS NULL AND {_clean('sensor_id')} IS NOT NULL AND {_ts('event_time')} IS NOT NULL AS ok
+      FROM ({LAKE_SCAN_SQL}))
+"""
+
+_ROW_KEY = "regexp_replace(sid, '[^A-Za-z0-9_-]+', '_', 'g') || '_' || strftime(ts, '%Y%m%dT%H%M%S')"
+
+SERVING_EXPORT_SQL = f"""
+SELECT {_ROW_KEY} AS row_key, pm25, no2, latitude, longitude,
+       strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%H') AS hour
+FROM ({_LAKE_EVENTS}) WHERE sid IS NOT NULL AND ts IS NOT NULL
+"""
+
+SERVING_ROW_KEYS_SQL = f"""
+SELECT DISTINCT sensor_id, event_time, {_ROW_KEY} AS row_key
+FROM ({_LAKE_EVENTS}) WHERE sid IS NOT NULL AND ts IS NOT NULL
+"""
+
+DAY_HOUR_TEXT_SQL = f"""
+SELECT DISTINCT event_time, strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%H') AS hour
+FROM ({_LAKE_EVENTS}) WHERE ts IS NOT NULL
+"""
+
+LAKE_INDICATORS_SQL = f"""
+WITH ev AS (SELECT sid, {_day('event_time')} AS d, pm25, no2 FROM ({_LAKE_EVENTS}))
+SELECT 'avg_pm25_by_day' AS indicator, strftime(d, '%Y-%m-%d') AS key, {_mean('pm25')} AS value
+FROM ev WHERE d IS NOT NULL AND pm25 IS NOT NULL GROUP BY d
+UNION ALL
+SELECT 'avg_no2_by_sensor', sid, {_mean('no2')} FROM ev WHERE sid IS NOT NULL AND no2 IS NOT NULL GROUP BY sid
+UNION ALL
+SELECT 'pm25_exceedances', sid, CAST(count(*) AS DOUBLE) FROM ev WHERE sid IS NOT NULL AND pm25 > 35.0 GROUP BY sid
+"""
+
+LAKE_SENSOR_MAP_SQL = f"""
+SELECT sid AS sensor_id,
+       arg_min(latitude, (ts IS NULL, ts, ingestion_time IS NULL, ingestion_time, latitude, longitude)) AS latitude,
+       arg_min(longitude, (ts IS NULL, ts, ingestion_time IS NULL, ingestion_time, latitude, longitude)) AS longitude,
+       {_mean('pm25')} AS avg_pm25, {_mean('no2')} AS avg_no2
+FROM ({_LAKE_EVENTS}) WHERE sid IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY sid
+"""
