@@ -104,13 +104,13 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
 
 def start_ingest(
     messages: DataFrame, lake: str, checkpoint: str, available_now: bool = False, interval: str | None = None,
-    threshold: float = PM25_THRESHOLD, name: str = "raw_events",
+    threshold: float = PM25_THRESHOLD, name: str = "raw_events", file_format: str = "json",
 ) -> StreamingQuery:
-    """Append every decoded message to the JSON event lake."""
+    """Append every decoded message to the event lake (JSON lines, or Parquet with ``file_format``)."""
     w = (
         lake_event_stream(messages, threshold)
         .writeStream.queryName(name)
-        .format("json")
+        .format(file_format)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", lake)
@@ -144,13 +144,20 @@ def start_sensor_exceedances(
     return _start_complete(sensor_exceedances(lake_event_stream(messages, threshold)), out, checkpoint, available_now, interval, "exceedances")
 
 
-def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
+def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD, dedup_delay: str | None = None) -> DataFrame:
     """Per-sensor totals over de-duplicated messages: the state behind the live KPIs.
 
     Streams cannot count distinct values, so the state keeps one row per
     sensor (the null sensor included) and the KPIs are derived from it.
+    De-duplication by topic position remembers every position; with
+    ``dedup_delay`` it only remembers positions seen within that broker-time
+    delay, which bounds the state when redeliveries arrive close together.
     """
-    live = decode_live(messages.dropDuplicates(list(POSITION)))
+    if dedup_delay:
+        unique = messages.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(list(POSITION))
+    else:
+        unique = messages.dropDuplicates(list(POSITION))
+    live = decode_live(unique)
     pm25 = F.col("pm25")
     return live.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -179,9 +186,13 @@ def kpis_from_state(state: DataFrame) -> DataFrame:
     )
 
 
-def start_live_state(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+def start_live_state(
+    messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None,
+    dedup_delay: str | None = None,
+) -> StreamingQuery:
     """De-duplicated live totals per sensor, written whole after each micro-batch."""
-    return _start_complete(live_state(messages), out, checkpoint, available_now, interval, "live_state")
+    state = live_state(messages, dedup_delay=dedup_delay)
+    return _start_complete(state, out, checkpoint, available_now, interval, "live_state")
 
 
 def start_dedup_within_watermark(

@@ -129,3 +129,16 @@ def test_dedup_within_watermark_keeps_each_position_once(spark, data_root):
     ingest.start_dedup_within_watermark(ingest.message_stream(spark, topic), f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
     got = spark.read.parquet(f"{root}/out")
     assert got.count() == msgs.select("topic", "partition", "offset").distinct().count()
+
+
+def test_live_kpis_with_bounded_dedup_state(spark, data_root):
+    msgs = _messages(spark, data_root)
+    topic = _stage_topic(spark, msgs, 2)
+    root = scratch_dir(spark, "test_live_bounded")
+    ingest.start_live_state(
+        ingest.message_stream(spark, topic, max_files_per_trigger=1), f"{root}/out", f"{root}/ck",
+        available_now=True, dedup_delay="10 minutes",
+    ).awaitTermination()
+    got = ingest.kpis_from_state(ingest.latest_snapshot(spark, f"{root}/out")).first()
+    want = headline_kpis(live_events(msgs)).first()
+    assert (got.events, got.sensors, got.exceedances) == (want.events, want.sensors, want.exceedances)
