@@ -250,3 +250,97 @@ SELECT sid AS sensor_id,
 FROM ({_LAKE_EVENTS}) WHERE sid IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY sid
 """
+
+
+# Topic messages. DuckDB's JSON reader rejects bare NaN and Infinity, which the
+# payload rules accept, so such tokens are first turned into marked strings.
+_MARK = "'#nonfinite#'"
+
+
+def _payloads(select: str) -> str:
+    return f"""
+SELECT *, coalesce(CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' END, false) AS ok FROM (
+  SELECT *, regexp_replace(try(decode(value)), '(:\\s*)([+-]?Infinity|NaN)(\\s*[,}}])', '\\1"' || {_MARK} || '\\2"\\3', 'g') AS j
+  FROM ({select}))
+"""
+
+
+def _marked(key: str) -> str:
+    v = f"json_extract_string(j, '$.{key}')"
+    return (
+        f"(CASE WHEN {v} = {_MARK} || 'Infinity' OR {v} = {_MARK} || '+Infinity' THEN CAST('inf' AS DOUBLE) "
+        f"WHEN {v} = {_MARK} || '-Infinity' THEN CAST('-inf' AS DOUBLE) END)"
+    )
+
+
+def _strict_num(key: str) -> str:
+    return (
+        f"(CASE WHEN NOT ok THEN NULL WHEN json_type(j, '$.{key}') IN {_NUMERIC} "
+        f"THEN CAST(json_extract(j, '$.{key}') AS DOUBLE) ELSE {_marked(key)} END)"
+    )
+
+
+def _lenient_num(key: str) -> str:
+    v = f"json_extract_string(j, '$.{key}')"
+    return (
+        f"(CASE WHEN NOT ok THEN NULL WHEN json_type(j, '$.{key}') IN {_NUMERIC} "
+        f"THEN CAST(json_extract(j, '$.{key}') AS DOUBLE) "
+        f"WHEN starts_with({v}, {_MARK}) THEN {_marked(key)} ELSE {_num(v)} END)"
+    )
+
+
+def _text(key: str) -> str:
+    return f"(CASE WHEN ok THEN json_extract_string(j, '$.{key}') END)"
+
+
+DECODE_PAYLOADS_SQL = f"""
+SELECT topic, "partition", "offset",
+       {_text('event_time')} AS event_time, {_text('ingestion_time')} AS ingestion_time, {_text('sensor_id')} AS sensor_id,
+       {_strict_num('pm25')} AS pm25, {_strict_num('no2')} AS no2, {_strict_num('temperature')} AS temperature,
+       {_strict_num('humidity')} AS humidity, {_strict_num('latitude')} AS latitude, {_strict_num('longitude')} AS longitude
+FROM ({_payloads('SELECT * FROM sensor_messages')})
+"""
+
+_LIVE = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       {_text('sensor_id')} AS sensor_id, {_text('event_time')} AS event_time,
+       {_lenient_num('pm25')} AS pm25, {_lenient_num('no2')} AS no2,
+       {_lenient_num('latitude')} AS latitude, {_lenient_num('longitude')} AS longitude
+FROM ({_payloads('SELECT DISTINCT ON (topic, "partition", "offset") * FROM sensor_messages')})
+"""
+
+LIVE_DASHBOARD_KPIS_SQL = f"""
+SELECT count(*) AS events, count(DISTINCT sensor_id) AS sensors, {_mean('pm25')} AS avg_pm25,
+       count(*) FILTER (WHERE pm25 > 35.0) AS exceedances
+FROM ({_LIVE})
+"""
+
+LIVE_KPI_TEXT_SQL = f"""
+SELECT format('{{:,}}', events) AS events_text, format('{{:,}}', sensors) AS sensors_text,
+       CASE WHEN avg_pm25 IS NULL THEN 'n/a' ELSE printf('%.2f', avg_pm25) END AS avg_pm25_text,
+       format('{{:,}}', exceedances) AS exceedances_text
+FROM ({LIVE_DASHBOARD_KPIS_SQL})
+"""
+
+LIVE_SENSOR_EXCEEDANCES_SQL = f"""
+SELECT sensor_id, count(*) FILTER (WHERE pm25 > 35.0) AS exceedance FROM ({_LIVE})
+WHERE sensor_id IS NOT NULL GROUP BY sensor_id
+"""
+
+LIVE_TOP_PM25_SENSORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_pm25 DESC, sensor_id) AS INTEGER) AS rank, sensor_id, avg_pm25
+FROM (SELECT sensor_id, {_mean('pm25')} AS avg_pm25 FROM ({_LIVE})
+      WHERE sensor_id IS NOT NULL AND pm25 IS NOT NULL GROUP BY sensor_id)
+QUALIFY rank <= 10
+"""
+
+LIVE_TOP_EXCEEDANCE_SENSORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY exceedance DESC, sensor_id) AS INTEGER) AS rank, sensor_id, exceedance
+FROM ({LIVE_SENSOR_EXCEEDANCES_SQL})
+QUALIFY rank <= 10
+"""
+
+LIVE_MAP_POINTS_SQL = f"""
+SELECT topic, "partition", "offset", sensor_id, latitude, longitude, pm25 FROM ({_LIVE})
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
