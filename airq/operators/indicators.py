@@ -23,12 +23,21 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def daily_mean(readings: DataFrame, value: str = "pm25", day: str = "event_date", name: str | None = None) -> DataFrame:
-    """Mean of ``value`` per calendar day over readings with both (a mean of readings, not of sensor means)."""
+def daily_mean(
+    readings: DataFrame, value: str = "pm25", day: str = "event_date", name: str | None = None, where: Column | None = None
+) -> DataFrame:
+    """Mean of ``value`` per calendar day over readings with both (a mean of readings, not of sensor means).
+
+    ``where`` selects the readings that count. It is applied inside the
+    aggregate rather than as a filter, so an expensive parse behind the
+    selected columns runs once instead of again in a pushed-down filter.
+    """
+    ok = (where if where is not None else F.lit(True)) & F.col(value).isNotNull() & F.col(day).isNotNull()
     return (
-        readings.where(F.col(day).isNotNull() & F.col(value).isNotNull())
-        .groupBy(day)
-        .agg(mean(value).alias(name or f"avg_{value}"))
+        readings.groupBy(day)
+        .agg(mean(F.when(ok, F.col(value))).alias(name or f"avg_{value}"), F.count_if(ok).alias("_n"))
+        .where(F.col("_n") > 0)
+        .drop("_n")
     )
 
 
@@ -77,23 +86,43 @@ def first_non_null(value: Column | str, order: Sequence[Column | str]) -> Column
     return F.min(F.when(v.isNotNull(), packed))["v"]
 
 
-def sensor_summary(clean: DataFrame) -> DataFrame:
-    """Per sensor: mean PM2.5 and NO2 over its clean readings, plus name and coordinates.
+def sensor_measures(readings: DataFrame, where: Column | None = None, threshold: float = PM25_THRESHOLD) -> DataFrame:
+    """Every per-sensor figure of the batch reports, in one aggregation.
 
-    Name, latitude and longitude are each taken on their own from the
-    sensor's earliest clean reading where that field is present (by event
-    time, ties by the smaller value). Sensors left without a coordinate are
-    dropped after aggregating.
+    Mean PM2.5 and NO2, the exceedance count, and name, latitude and longitude
+    each taken on its own from the sensor's earliest selected reading where it
+    is present (by event time, ties by the smaller value). ``where`` selects
+    the readings that count, inside the aggregate (see ``daily_mean``).
+    Sensors without a selected reading are dropped.
     """
+    ok = where if where is not None else F.lit(True)
     order = ["event_ts"]
-    summary = clean.groupBy("sensor_id").agg(
-        first_non_null("sensor_name", order).alias("sensor_name"),
-        mean("pm25").alias("avg_pm25"),
-        mean("no2").alias("avg_no2"),
-        first_non_null("latitude", order).alias("latitude"),
-        first_non_null("longitude", order).alias("longitude"),
+    return (
+        readings.groupBy("sensor_id")
+        .agg(
+            F.count_if(ok).alias("_n"),
+            first_non_null(F.when(ok, F.col("sensor_name")), order).alias("sensor_name"),
+            mean(F.when(ok, F.col("pm25"))).alias("avg_pm25"),
+            mean(F.when(ok, F.col("no2"))).alias("avg_no2"),
+            F.count_if(ok & (F.col("pm25") > F.lit(threshold))).alias("exceedance_count"),
+            first_non_null(F.when(ok, F.col("latitude")), order).alias("latitude"),
+            first_non_null(F.when(ok, F.col("longitude")), order).alias("longitude"),
+        )
+        .where((F.col("_n") > 0) & F.col("sensor_id").isNotNull())
+        .drop("_n")
+    )
+
+
+def sensor_summary(readings: DataFrame, where: Column | None = None) -> DataFrame:
+    """The sensor map report: per-sensor means, name and coordinates, aggregated then filtered.
+
+    Sensors left without a latitude or a longitude are dropped after
+    aggregating, so their means still cover every selected reading.
+    """
+    measures = sensor_measures(readings, where)
+    return measures.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "sensor_id", "sensor_name", "avg_pm25", "avg_no2", "latitude", "longitude"
     )
-    return summary.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
 def sensor_map(events: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.functions.aggregates import mean
 from airq.functions.text import calendar_day, clean_text, lenient_double, parse_event_ts
 from airq.operators.columns import bind_columns, binding_table, header_table, normalize_columns
-from airq.operators.indicators import first_non_null, top_k
+from airq.operators.indicators import daily_mean, sensor_measures, top_k
 from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
 from airq.operators.sampling import first_rows, fixed_size_sample
 from airq.plans.tables import row_identity, spread, table
@@ -41,48 +40,15 @@ def export_readings(spark: SparkSession, data_dir: str, name: str = WIDE) -> Dat
     return typed_readings(table(spark, data_dir, name))
 
 
-def per_sensor_measures(readings: DataFrame, threshold: float = PM25_THRESHOLD, where: Column | None = None) -> DataFrame:
-    """Every per-sensor figure the reports need, in one aggregation.
+def reports_from_readings(readings: DataFrame, where: Column | None, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
+    """The five reports as (frame, sort order, single file) over the selected readings.
 
-    ``where`` selects the readings that count (the clean ones). It is applied
-    inside the aggregate rather than as a filter, so the parse of each raw
-    row runs once, after the scan is spread, instead of again in a pushed
-    filter. Sensors without a selected reading are dropped.
+    The four per-sensor reports share one aggregation; the daily series is a
+    second, tiny one.
     """
-    ok = where if where is not None else F.lit(True)
-    order = ["event_ts"]
-    return (
-        readings.groupBy("sensor_id")
-        .agg(
-            F.count_if(ok).alias("_n"),
-            first_non_null(F.when(ok, F.col("sensor_name")), order).alias("sensor_name"),
-            mean(F.when(ok, F.col("pm25"))).alias("avg_pm25"),
-            mean(F.when(ok, F.col("no2"))).alias("avg_no2"),
-            F.count_if(ok & (F.col("pm25") > F.lit(threshold))).alias("exceedance_count"),
-            first_non_null(F.when(ok, F.col("latitude")), order).alias("latitude"),
-            first_non_null(F.when(ok, F.col("longitude")), order).alias("longitude"),
-        )
-        .where((F.col("_n") > 0) & F.col("sensor_id").isNotNull())
-        .drop("_n")
-    )
-
-
-def daily_pm25(readings: DataFrame, where: Column | None = None) -> DataFrame:
-    """Mean PM2.5 per calendar day over the selected readings with a PM2.5 value."""
-    ok = (where if where is not None else F.lit(True)) & F.col("pm25").isNotNull() & F.col("event_date").isNotNull()
-    return (
-        readings.groupBy("event_date")
-        .agg(mean(F.when(ok, F.col("pm25"))).alias("avg_pm25"), F.count_if(ok).alias("_n"))
-        .where(F.col("_n") > 0)
-        .drop("_n")
-    )
-
-
-def reports_from_readings(readings: DataFrame, where: Column | None, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
-    """The five reports as (frame, sort order, single file) over the selected readings."""
-    sensors = per_sensor_measures(readings, threshold, where)
+    sensors = sensor_measures(readings, where, threshold)
     return {
-        "avg_pm25_by_day": (daily_pm25(readings, where), ["event_date"], True),
+        "avg_pm25_by_day": (daily_mean(readings, "pm25", where=where), ["event_date"], True),
         "avg_no2_by_sensor": (sensors.where(F.col("avg_no2").isNotNull()).select("sensor_id", "avg_no2"), ["sensor_id"], False),
         "top_pm25_sensors": (top_k(sensors.where(F.col("avg_pm25").isNotNull()), "avg_pm25", k), ["rank"], True),
         "pm25_exceedances": (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airq.operators.lake import lake_events
-from airq.schema import LAKE_SCHEMA
 
 
 def read_wide_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
