@@ -14,3 +14,12 @@ def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (NaN and Infinity allowed); false for null text."""
     parsed = F.from_json(text, _PROBE, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"})
     return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+
+
+def json_number_text(c: Column) -> Column:
+    """Text of a JSON value read into a string field, with bare NaN and Infinity unquoted.
+
+    Read as text, a bare ``NaN`` or ``Infinity`` token comes back quoted
+    (``"Infinity"``), while a quoted JSON string comes back without quotes.
+    """
+    return F.regexp_replace(c, r'^"([+-]?(?:NaN|Infinity))"$', "$1")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airq.functions.json import is_json_object
+from airq.functions.json import is_json_object, json_number_text
 from airq.functions.text import finite_or_null, lenient_double
 from airq.operators.readings import exceedance_flag
 from airq.schema import EVENT_FIELDS, EVENT_SCHEMA, PM25_THRESHOLD, UNKNOWN_SENSOR
@@ -60,12 +60,6 @@ _LIVE_SCHEMA = T.StructType(
 )
 
 
-def _number_text(c: Column) -> Column:
-    # Read as text, a bare NaN or Infinity token comes back quoted ("Infinity");
-    # a quoted JSON string comes back without its quotes.
-    return F.regexp_replace(c, r'^"([+-]?(?:NaN|Infinity))"$', "$1")
-
-
 def decode_live(messages: DataFrame) -> DataFrame:
     """Lenient decoding for the live view; undecodable payloads are kept as ``raw_value``.
 
@@ -82,7 +76,7 @@ def decode_live(messages: DataFrame) -> DataFrame:
         "timestamp",
         F.when(ok, parsed["sensor_id"]).alias("sensor_id"),
         F.when(ok, parsed["event_time"]).alias("event_time"),
-        *[F.when(ok, lenient_double(_number_text(parsed[f]), ())).alias(f) for f in ("pm25", "no2", "latitude", "longitude")],
+        *[F.when(ok, lenient_double(json_number_text(parsed[f]), ())).alias(f) for f in ("pm25", "no2", "latitude", "longitude")],
         F.when(~ok, F.make_valid_utf8(F.col("value").cast("string"))).alias("raw_value"),
     )
 

@@ -344,3 +344,119 @@ LIVE_MAP_POINTS_SQL = f"""
 SELECT topic, "partition", "offset", sensor_id, latitude, longitude, pm25 FROM ({_LIVE})
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL
 """
+
+
+# Raw indicator lines: a trimmed line starting with { is a JSON event read by
+# field alias; any other non-blank line is a CSV row read by position.
+_SPAN = '"(?:[^"]|"")*"'
+_OPEN = '"(?:[^"]|"")*$'
+_FIELD_SEP = f'((?:[^,"]|{_SPAN}|{_OPEN})*)(?:,|$)'
+_PIECE = '[^"]+|"(?:[^"]|"")*"?'
+
+
+def _csv_field(i: int) -> str:
+    f = f"fields[{i + 1}]"
+    unquoted = (
+        f"array_to_string(list_transform(regexp_extract_all({f}, '{_PIECE}'), "
+        f"lambda p: CASE WHEN starts_with(p, '\"') THEN replace(regexp_replace(p, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE p END), '')"
+    )
+    return f"trim(CASE WHEN contains({f}, '\"') THEN {unquoted} ELSE {f} END, {_WS})"
+
+
+def _hdr(x: str) -> str:
+    return f"regexp_replace(lower({x}), '[^a-z0-9_]', '', 'g')"
+
+
+def _jalias(*keys: str) -> str:
+    parts = ", ".join(f"json_extract_string(j, '$.\"{k}\"')" for k in keys)
+    return f"coalesce({parts})"
+
+
+def _jalias_num(*keys: str) -> str:
+    v = _jalias(*keys)
+    plain = f"(CASE WHEN starts_with({v}, {_MARK}) THEN replace({v}, {_MARK}, '') ELSE {v} END)"
+    return _num(plain)
+
+
+MIXED_LINE_PARSE_SQL = f"""
+WITH l AS (
+  SELECT file_name, byte_offset, trim(line, {_WS}) AS t FROM measurement_lines WHERE trim(line, {_WS}) <> ''
+), c AS (
+  SELECT *, CASE WHEN contains(t, '"') THEN regexp_extract_all(t, '{_FIELD_SEP}', 1) ELSE string_split(t, ',') END AS fields,
+         length(regexp_replace(t, '{_SPAN}|{_OPEN}', '', 'g')) - length(replace(regexp_replace(t, '{_SPAN}|{_OPEN}', '', 'g'), ',', '')) + 1 AS n,
+         regexp_replace(t, '(:\\s*)([+-]?Infinity|NaN)(\\s*[,}}])', '\\1"' || {_MARK} || '\\2"\\3', 'g') AS j
+  FROM l
+), p AS (
+  SELECT *, starts_with(t, '{{') AS is_json,
+         coalesce(CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' END, false) AS ok,
+         {_csv_field(0)} AS f0, {_csv_field(1)} AS f1, {_csv_field(22)} AS f22, {_csv_field(24)} AS f24
+  FROM c
+), k AS (
+  SELECT *, n < 25 OR {_hdr('f0')} IN ('datasourceid', 'sensorid', 'sensor_id')
+               OR {_hdr('f1')} IN ('time', 'timestamp', 'measurementtime') AS rejected
+  FROM p
+)
+SELECT file_name, byte_offset,
+       CASE WHEN is_json THEN CASE WHEN ok THEN 'json' ELSE 'bad_json' END
+            ELSE CASE WHEN rejected THEN 'rejected' ELSE 'csv' END END AS line_kind,
+       CASE WHEN is_json THEN CASE WHEN ok THEN {_clean(_jalias('event_time', 'timestamp', 'time', 'measurement_time'))} END
+            WHEN NOT rejected THEN {_clean('f1')} END AS event_time,
+       CASE WHEN is_json THEN CASE WHEN ok THEN {_clean(_jalias('sensor_id', 'datasourceid', 'node_id', 'site_id', 'device_id'))} END
+            WHEN NOT rejected THEN {_clean('f0')} END AS sensor_id,
+       CASE WHEN is_json THEN CASE WHEN ok THEN {_jalias_num('pm25', 'pm2_5', 'pm2.5', 'pm2_5_value')} END
+            WHEN NOT rejected THEN {_num('f24')} END AS pm25,
+       CASE WHEN is_json THEN CASE WHEN ok THEN {_jalias_num('no2', 'no2_value')} END
+            WHEN NOT rejected THEN {_num('f22')} END AS no2
+FROM k
+"""
+
+POSITIONAL_CSV_PARSE_SQL = f"""
+SELECT file_name, byte_offset, line_kind = 'rejected' AS rejected, sensor_id, event_time, no2, pm25
+FROM ({MIXED_LINE_PARSE_SQL}) WHERE line_kind IN ('csv', 'rejected')
+"""
+
+DECODE_JSON_ALIASES_SQL = f"""
+SELECT file_name, byte_offset, line_kind = 'json' AS well_formed, event_time, sensor_id, pm25, no2
+FROM ({MIXED_LINE_PARSE_SQL}) WHERE line_kind IN ('json', 'bad_json')
+"""
+
+_VALID = f"SELECT *, {_day('event_time')} AS d FROM ({MIXED_LINE_PARSE_SQL}) WHERE line_kind IN ('csv', 'json')"
+
+DAILY_PM25_INDICATOR_SQL = f"""
+SELECT d AS event_date, {_mean('pm25')} AS avg_pm25 FROM ({_VALID}) WHERE d IS NOT NULL AND pm25 IS NOT NULL GROUP BY d
+"""
+
+NO2_BY_SENSOR_INDICATOR_SQL = f"""
+SELECT sensor_id, {_mean('no2')} AS avg_no2 FROM ({_VALID}) WHERE sensor_id IS NOT NULL AND no2 IS NOT NULL GROUP BY sensor_id
+"""
+
+PM25_THRESHOLD_INDICATOR_SQL = f"""
+SELECT sensor_id, count(*) AS exceedance_count FROM ({_VALID})
+WHERE sensor_id IS NOT NULL AND pm25 IS NOT NULL AND pm25 > 35.0 GROUP BY sensor_id
+"""
+
+BATCH_TOP_NO2_SENSORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY avg_no2 DESC, sensor_id) AS INTEGER) AS rank, sensor_id, avg_no2
+FROM ({NO2_BY_SENSOR_INDICATOR_SQL}) QUALIFY rank <= 10
+"""
+
+BATCH_TOP_EXCEEDANCE_SENSORS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY exceedance_count DESC, sensor_id) AS INTEGER) AS rank, sensor_id, exceedance_count
+FROM ({PM25_THRESHOLD_INDICATOR_SQL}) QUALIFY rank <= 10
+"""
+
+REJECTED_ROW_COUNTS_SQL = f"""
+WITH m AS (SELECT *, {_day('event_time')} AS d FROM ({MIXED_LINE_PARSE_SQL})),
+s AS (
+  SELECT count(*) FILTER (WHERE line_kind = 'rejected') AS input,
+         count(*) FILTER (WHERE line_kind <> 'rejected' AND NOT (line_kind IN ('csv', 'json') AND d IS NOT NULL AND pm25 IS NOT NULL)) AS daily,
+         count(*) FILTER (WHERE line_kind <> 'rejected' AND NOT (line_kind IN ('csv', 'json') AND sensor_id IS NOT NULL AND no2 IS NOT NULL)) AS no2,
+         count(*) FILTER (WHERE line_kind <> 'rejected' AND NOT (line_kind IN ('csv', 'json') AND sensor_id IS NOT NULL AND pm25 IS NOT NULL)) AS thr
+  FROM m)
+SELECT 'avg_pm25_by_day' AS indicator, 'InvalidInputRows' AS reason, input AS rows FROM s
+UNION ALL SELECT 'avg_pm25_by_day', 'InvalidPM25Rows', daily FROM s
+UNION ALL SELECT 'avg_no2_by_sensor', 'InvalidInputRows', input FROM s
+UNION ALL SELECT 'avg_no2_by_sensor', 'InvalidNO2Rows', no2 FROM s
+UNION ALL SELECT 'pm25_threshold_by_sensor', 'InvalidInputRows', input FROM s
+UNION ALL SELECT 'pm25_threshold_by_sensor', 'InvalidPM25Rows', thr FROM s
+"""
