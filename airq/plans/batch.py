@@ -17,6 +17,7 @@ from airq.functions.text import calendar_day, clean_text, lenient_double, parse_
 from airq.operators.columns import bind_columns, binding_table, header_table, normalize_columns
 from airq.operators.indicators import daily_mean, sensor_measures, top_k
 from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
+from airq.operators.quality import export_quality_counts
 from airq.operators.sampling import first_rows, fixed_size_sample
 from airq.plans.tables import row_identity, spread, table
 from airq.schema import PM25_THRESHOLD
@@ -203,3 +204,9 @@ def first_rows_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
     """The first ``n`` rows of the wide export in file order (a preview; 0 means all)."""
     return first_rows(table(spark, data_dir, WIDE, spread_out=False), n, order=row_identity())
 
+
+
+def export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts of the wide export: rows, clean rows, missing fields, repeated rows."""
+    raw = table(spark, data_dir, WIDE)
+    return export_quality_counts(raw, typed_readings(raw))

@@ -259,3 +259,13 @@ def run_fanout(
 def read_lake_output(spark: SparkSession, lake: str) -> DataFrame:
     """The lake a streaming ingest wrote, read through its commit log."""
     return spark.read.schema(LAKE_SCHEMA).json(lake)
+
+
+def live_sensor_table(state: DataFrame) -> DataFrame:
+    """Per-sensor live figures from the live state: mean PM2.5 and exceedance count (null sensor left out)."""
+    avg = F.when(
+        F.col("pm25_max_abs") < F.lit(MEAN_LIMIT), F.col("pm25_exact_sum").cast("double") / F.col("pm25_n")
+    ).otherwise(F.col("pm25_sum") / F.col("pm25_n"))
+    return state.where(F.col("sensor_id").isNotNull()).select(
+        "sensor_id", avg.alias("avg_pm25"), F.col("exceedances").cast("long").alias("exceedance")
+    )

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.operators.indicators import top_k
 from airq.session import scratch_dir
 from airq.streaming.ingest import (
     kpis_from_state,
     latest_snapshot,
+    live_sensor_table,
     message_stream,
     read_lake_output,
     run_fanout,
@@ -59,6 +61,23 @@ def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis_from_state(latest_snapshot(spark, f"{root}/out"))
 
 
+def _live_state(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    root = scratch_dir(spark, name)
+    start_live_state(_topic(spark, data_dir), f"{root}/out", f"{root}/_checkpoints/live_state", available_now=True).awaitTermination()
+    return latest_snapshot(spark, f"{root}/out")
+
+
+def stream_live_top_pm25_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live top ten sensors by mean PM2.5, from the streaming de-duplicated per-sensor state."""
+    table = live_sensor_table(_live_state(spark, data_dir, "stream_live_top_pm25"))
+    return top_k(table.where(F.col("avg_pm25").isNotNull()), "avg_pm25")
+
+
+def stream_live_top_exceedance_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live top ten sensors by exceedance count (zeros can appear), from the streaming state."""
+    return top_k(live_sensor_table(_live_state(spark, data_dir, "stream_live_top_exceedance")), "exceedance")
+
+
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redeliveries removed within a 10-minute broker-time delay; returns the de-duplicated messages."""
     root = scratch_dir(spark, "stream_dedup")

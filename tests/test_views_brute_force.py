@@ -118,3 +118,24 @@ def test_format_detecting_load_counts(spark, d):
     assert df.where("format = 'json'").count() == len(lake_data)
     assert df.where("format = 'csv' and sensor_id = 'datasourceid'").count() == 0
     assert json.loads(lake_data[0].line)
+
+
+def test_stream_live_rankings_equal_batch(spark, d):
+    from airq.streaming import jobs
+
+    assert [tuple(r) for r in jobs.stream_live_top_pm25_sensors(spark, d).orderBy("rank").collect()] == [
+        tuple(r) for r in live.live_top_pm25_sensors(spark, d).orderBy("rank").collect()
+    ]
+    assert [tuple(r) for r in jobs.stream_live_top_exceedance_sensors(spark, d).orderBy("rank").collect()] == [
+        tuple(r) for r in live.live_top_exceedance_sensors(spark, d).orderBy("rank").collect()
+    ]
+
+
+def test_export_quality_counts(spark, d):
+    got = {r.check: r.rows for r in batch.export_quality(spark, d).collect()}
+    raw = spark.read.parquet(f"{d}/air_measurements.parquet").collect()
+    assert got["rows"] == len(raw)
+    assert got["missing_sensor"] == sum(1 for r in raw if plain.clean(r.datasourceid) is None)
+    assert got["unparsed_time"] == sum(1 for r in raw if plain.parse_ts(r.time) is None)
+    assert got["missing_pm25"] == sum(1 for r in raw if plain.lenient(r.pm2_5concmassindividual_value) is None)
+    assert got["repeated_rows"] == len(raw) - len({tuple(r) for r in raw})
