@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.functions.text import clean_text, day_text, hour_text, parse_event_ts, row_key
@@ -18,7 +18,6 @@ from airq.operators.serving import (
     key_lookup,
     next_load_time,
     serving_export,
-    serving_load_counters,
     serving_load_counts,
     serving_rows,
     upsert,
@@ -111,19 +110,20 @@ def day_hour_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_serving_load(events: DataFrame, existing: DataFrame, out_dir: str) -> dict:
     """Export, count and upsert lake events into the serving table; writes a new snapshot.
 
-    The lake is parsed once: the new keyed rows are written as Parquet while
-    the load counts are observed on the same pass. The headerless export and
-    the upsert then read that compact table. The merged table is a new
-    snapshot folder sorted by row key; the existing table is never touched.
+    The lake is parsed once: the new keyed rows are written as Parquet, and
+    the headerless export, the counts and the upsert read that compact
+    table. The merged table is a new snapshot folder sorted by row key; the
+    existing table is never touched.
     Returns the paths written, the load counts and the load time.
     """
     spark = events.sparkSession
-    written, skipped = serving_load_counters()
-    obs = Observation("serving_load_counts")
     new_path = f"{out_dir}/new_rows"
-    serving_rows(events.observe(obs, written, skipped)).write.mode("overwrite").parquet(new_path)
-    counts = {k: int(v) for k, v in obs.get.items()}
+    serving_rows(events).write.mode("overwrite").parquet(new_path)
     rows = spark.read.parquet(new_path)
+    # Counts as plain aggregates (exact under task re-runs): rows written are
+    # the stored new rows; lines read need only the file names, not a parse.
+    written = rows.count()
+    counts = {"written": written, "skipped": events.select("file_name").count() - written}
     write_headerless_csv(serving_export(rows), f"{out_dir}/export")
     loaded_at = next_load_time(existing)
     merged = upsert(existing, as_table_rows(rows, loaded_at))

@@ -150,3 +150,19 @@ def test_kpi_text_grouping(spark):
 def test_typed_readings_keep_every_row(export):
     assert typed_readings(export).count() == len(ROWS)
     assert typed_readings(export).where(F.col("event_ts").isNull()).count() == 1
+
+
+def test_indicator_job_counters(spark):
+    from airq.plans.indicators import run_indicator
+    from airq.session import scratch_dir
+
+    rows = [("f.csv", i, _line(t, s, p, n)) for i, (t, s, p, n, _, _) in enumerate(ROWS)]
+    rows.append(("f.csv", 99, ",".join(["datasourceid", "time"] + ["h"] * 41)))
+    lines = spark.createDataFrame(rows, "file_name string, byte_offset long, line string")
+    out = scratch_dir(spark, "test_indicator")
+    assert run_indicator(lines, "avg_pm25_by_day", f"{out}/d").counters == {"InvalidInputRows": 1, "InvalidPM25Rows": 2}
+    assert run_indicator(lines, "avg_no2_by_sensor", f"{out}/n").counters == {"InvalidInputRows": 1, "InvalidNO2Rows": 5}
+    run = run_indicator(lines, "pm25_threshold_by_sensor", f"{out}/t")
+    assert run.counters == {"InvalidInputRows": 1, "InvalidPM25Rows": 2}
+    got = sorted(tuple(r) for r in spark.read.option("sep", "\t").csv(f"{out}/t").collect())
+    assert got == [("A", "1"), ("B", "3")]
