@@ -35,8 +35,15 @@ def canonical_events(raw: DataFrame, limit: int = 0) -> DataFrame:
     return events.limit(limit) if limit > 0 else events
 
 
-def publish(events: DataFrame, topic: str, folder: str | None = None, bootstrap_servers: str | None = None) -> None:
-    """Write events as keyed JSON messages: to Kafka when servers are given, else to a topic folder."""
+def publish(
+    events: DataFrame, topic: str, folder: str | None = None, bootstrap_servers: str | None = None, partitions: int = 3
+) -> None:
+    """Write events as keyed JSON messages: to Kafka when servers are given, else to a topic folder.
+
+    Offline, messages are hash-partitioned by key into ``partitions`` topic
+    partitions (as a keyed producer does), and offsets count from 0 within
+    each partition.
+    """
     msgs = encode_events(events)
     if bootstrap_servers:
         msgs.withColumn("topic", F.lit(topic)).write.format("kafka").option(
@@ -45,8 +52,9 @@ def publish(events: DataFrame, topic: str, folder: str | None = None, bootstrap_
         return
     if folder is None:
         raise ValueError("either a topic folder or bootstrap servers are needed")
-    # Offline topic: each write task is one partition; offsets count within it.
-    staged = msgs.select(
+    # Within a partition, monotonically_increasing_id counts rows from 0 in
+    # its low 33 bits; the partition index sits in the bits above.
+    staged = msgs.repartition(partitions, "key").select(
         "key", "value", F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
         F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),

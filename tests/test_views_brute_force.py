@@ -9,6 +9,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from airq.plans import batch, lake, live, publish
 from tests import plain
@@ -139,3 +140,16 @@ def test_export_quality_counts(spark, d):
     assert got["unparsed_time"] == sum(1 for r in raw if plain.parse_ts(r.time) is None)
     assert got["missing_pm25"] == sum(1 for r in raw if plain.lenient(r.pm2_5concmassindividual_value) is None)
     assert got["repeated_rows"] == len(raw) - len({tuple(r) for r in raw})
+
+
+def test_offline_topic_positions(spark, d):
+    from airq.schema import MESSAGE_SCHEMA
+    from airq.session import scratch_dir
+
+    folder = f"{scratch_dir(spark, 'test_publish')}/topic"
+    raw = spark.read.parquet(f"{d}/air_measurements.parquet")
+    publish.publish(publish.canonical_events(raw), "t", folder=folder)
+    msgs = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+    assert msgs.count() == raw.count()
+    assert msgs.select("topic", "partition", "offset").distinct().count() == raw.count()
+    assert msgs.groupBy("key").agg(F.countDistinct("partition").alias("p")).where("p > 1").count() == 0
