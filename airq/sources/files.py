@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,14 +77,14 @@ def read_indicator_results(
     ``part-*`` file. Keys containing a comma are dropped. A missing folder
     gives no rows when ``missing_ok``, else raises.
     """
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
-    if not fs.exists(jvm_path):
+    reader = spark.read.option("sep", "\t").schema(schema)
+    try:
+        files = reader.option("pathGlobFilter", "part-*").csv(folder).inputFiles()
+    except AnalysisException:
         if missing_ok:
             return spark.createDataFrame([], schema)
-        raise FileNotFoundError(folder)
-    reducer_parts = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/part-r-*"))
-    pattern = "part-r-*" if reducer_parts is not None and len(reducer_parts) > 0 else "part-*"
-    df = spark.read.option("sep", "\t").option("pathGlobFilter", pattern).schema(schema).csv(folder)
+        raise
+    reducer_parts = any(f.rsplit("/", 1)[-1].startswith("part-r-") for f in files)
+    df = reader.option("pathGlobFilter", "part-r-*" if reducer_parts else "part-*").csv(folder)
     return df.where(~F.col(key).contains(","))

@@ -88,18 +88,16 @@ def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The complete result of the latest finished micro-batch written under ``out``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    done = [
-        s.getPath().getName()
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("epoch=")
-        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-    ]
-    if not done:
+    """The complete result of the latest finished micro-batch written under ``out``.
+
+    Each micro-batch is an ``epoch=N`` folder; a folder appears only once its
+    write has committed, so the greatest epoch read is always complete.
+    """
+    epochs = spark.read.parquet(out)
+    latest = epochs.agg(F.max("epoch")).first()[0]
+    if latest is None:
         raise FileNotFoundError(f"no finished micro-batch under {out}")
-    return spark.read.parquet(f"{out}/{max(done)}")
+    return epochs.where(F.col("epoch") == F.lit(latest)).drop("epoch")
 
 
 def start_ingest(

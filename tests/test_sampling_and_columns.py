@@ -98,3 +98,13 @@ def test_top_k_plans_bounded_sort(spark):
     plan = top_k(df, "m", 10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_indicator_results_missing_folder(spark):
+    from airq.session import scratch_dir
+    from airq.sources.files import read_indicator_results
+
+    missing = f"{scratch_dir(spark, 'test_missing')}/none"
+    assert read_indicator_results(spark, missing, "k", "v").count() == 0
+    with pytest.raises(Exception):
+        read_indicator_results(spark, missing, "k", "v", missing_ok=False)
