@@ -153,3 +153,11 @@ def test_offline_topic_positions(spark, d):
     assert msgs.count() == raw.count()
     assert msgs.select("topic", "partition", "offset").distinct().count() == raw.count()
     assert msgs.groupBy("key").agg(F.countDistinct("partition").alias("p")).where("p > 1").count() == 0
+
+
+def test_readings_table_prunes_days(spark, d):
+    table = lake.lake_to_readings_table(spark, d)
+    one_day = table.where(F.col("event_date") == F.lit("2025-07-01").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    assert one_day.count() == table.where("event_date = date'2025-07-01'").count()
