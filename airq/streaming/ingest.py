@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,6 +84,11 @@ def _trigger(writer, available_now: bool, interval: str | None):
 def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
+        # A one-row pointer to the newest complete epoch, so readers need not
+        # list every epoch folder of a long-running stream.
+        batch.sparkSession.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("overwrite").json(
+            f"{out}/latest"
+        )
 
     return write
 
@@ -90,14 +96,16 @@ def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The complete result of the latest finished micro-batch written under ``out``.
 
-    Each micro-batch is an ``epoch=N`` folder; a folder appears only once its
-    write has committed, so the greatest epoch read is always complete.
+    Each micro-batch is an ``epoch=N`` folder, written before the ``latest``
+    pointer moves to it, so the epoch the pointer names is always complete.
     """
-    epochs = spark.read.parquet(out)
-    latest = epochs.agg(F.max("epoch")).first()[0]
-    if latest is None:
+    try:
+        epoch = spark.read.schema("epoch long").json(f"{out}/latest").first()
+    except AnalysisException:
+        epoch = None
+    if epoch is None:
         raise FileNotFoundError(f"no finished micro-batch under {out}")
-    return epochs.where(F.col("epoch") == F.lit(latest)).drop("epoch")
+    return spark.read.parquet(f"{out}/epoch={epoch[0]:012d}")
 
 
 def start_ingest(
