@@ -4,8 +4,9 @@ A double ``avg`` sums in whatever order rows reach each task, so its last
 bits change with partitioning. ``mean`` sums the values as decimals (exact),
 then divides once, so the same rows always give the same double, however
 they are split across tasks or micro-batches. Values are taken at
-``scale`` decimal places; a group holding a value too large for the decimal
-sum (or an infinity) falls back to the double average.
+``scale`` decimal places; a group holding a value of magnitude 1e12 or more
+(or an infinity) falls back to the double average, which keeps the decimal
+sum far from overflow for any realistic row count (below 1e15 rows).
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MEAN_SCALE = 6
-MEAN_LIMIT = 1e17
+MEAN_LIMIT = 1e12
 
 
 def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:

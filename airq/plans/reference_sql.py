@@ -77,7 +77,7 @@ def _day(x: str) -> str:
 def _mean(x: str) -> str:
     """The order-independent mean: decimal sum at six places, divided once."""
     return (
-        f"(CASE WHEN max(abs({x})) < 1e17 THEN CAST(sum(TRY_CAST({x} AS DECIMAL(24,6))) AS DOUBLE) / count({x}) "
+        f"(CASE WHEN max(abs({x})) < 1e12 THEN CAST(sum(TRY_CAST({x} AS DECIMAL(24,6))) AS DOUBLE) / count({x}) "
         f"ELSE avg({x}) END)"
     )
 
