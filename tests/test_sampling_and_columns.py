@@ -68,7 +68,7 @@ def test_times_ignore_session_zone(spark):
     df = spark.createDataFrame([("03/09/2025 02:30:00 AM", "MOD 000417")], "t string, s string")
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         r = df.select(day_text(parse_event_ts("t")), hour_text(parse_event_ts("t")), row_key("s", parse_event_ts("t"))).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
