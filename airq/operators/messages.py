@@ -34,14 +34,24 @@ def decode_payloads(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> Da
     null, infinities stay); a missing key, JSON null or a quoted number gives
     null. A null, non-UTF-8 or malformed value gives nine nulls.
     """
-    ev = F.from_json(payload_text("value"), EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
+    text = payload_text("value")
+    ev = F.from_json(text, EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
     return messages.select(
         *keep,
         *[ev[f].alias(f) for f in EVENT_FIELDS[:3]],
-        *[finite_or_null(ev[f]).alias(f) for f in _NUMBER_FIELDS],
+        *[_json_number(ev[f], text, f).alias(f) for f in _NUMBER_FIELDS],
     )
 
 
+def _json_number(value: Column, text: Column, field: str) -> Column:
+    # The typed reader also accepts a quoted "Infinity"; read as text, a bare
+    # token comes back quoted and a quoted one bare, which tells them apart.
+    # The second read only runs for the rare infinite values.
+    as_text = F.from_json(text, T.StructType([T.StructField(field, T.StringType())]))[field]
+    quoted = F.isnan(value * F.lit(0.0)) & ~F.isnan(value) & ~as_text.startswith('"')
+    return F.when(quoted, F.lit(None).cast("double")).otherwise(finite_or_null(value))
+
+
 def to_lake_events(decoded: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
     """Default the sensor (null or empty becomes ``unknown_sensor``) and add the exceedance flag."""
     sensor = F.coalesce(F.nullif(F.col("sensor_id"), F.lit("")), F.lit(UNKNOWN_SENSOR))

@@ -142,3 +142,9 @@ def test_live_kpis_with_bounded_dedup_state(spark, data_root):
     got = ingest.kpis_from_state(ingest.latest_snapshot(spark, f"{root}/out")).first()
     want = headline_kpis(live_events(msgs)).first()
     assert (got.events, got.sensors, got.exceedances) == (want.events, want.sensors, want.exceedances)
+
+
+def test_quoted_infinity_is_not_a_number(spark):
+    # Made-up payload: a bare and a quoted infinity side by side.
+    rows = decode_payloads(_payloads(spark, [b'{"pm25": Infinity, "no2": "Infinity", "temperature": -Infinity}'])).collect()
+    assert (rows[0].pm25, rows[0].no2, rows[0].temperature) == (float("inf"), None, float("-inf"))
