@@ -36,17 +36,20 @@ def lake_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     on the first malformed line instead.
     """
     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-    opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "FAILFAST" if strict else "PERMISSIVE"}
+    opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     parsed = F.from_json(F.col("line"), schema, opts)
     # A value of the wrong type (a quoted number, say) also marks the record;
     # only lines flagged so are checked again for being one JSON object.
     ok = F.coalesce(
         parsed.isNotNull() & (parsed[_CORRUPT].isNull() | is_json_object(F.col("line"))), F.lit(False)
     )
+    bad = F.col("line")
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("malformed lake line in "), F.col("file_name"), F.lit(": "), F.col("line")))
     return lines.where(data_file("file_name")).select(
         "file_name",
         *[F.when(ok, parsed[c]).alias(c) for c in LAKE_COLUMNS],
-        F.when(~ok, F.col("line")).alias("raw_value"),
+        F.when(~ok, bad).cast("string").alias("raw_value"),
     )
 
 

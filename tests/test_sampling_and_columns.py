@@ -108,3 +108,10 @@ def test_indicator_results_missing_folder(spark):
     assert read_indicator_results(spark, missing, "k", "v").count() == 0
     with pytest.raises(Exception):
         read_indicator_results(spark, missing, "k", "v", missing_ok=False)
+
+
+def test_lake_strict_mode_accepts_a_quoted_number(spark):
+    # Made-up lake line: well-formed, with a number written as text.
+    lines = spark.createDataFrame([("lake/events/part-0.json", '{"sensor_id": "a", "pm25": "1.5"}')], "file_name string, line string")
+    rows = lake_events(lines, strict=True).collect()
+    assert rows[0].sensor_id == "a" and rows[0].pm25 is None and rows[0].raw_value is None
