@@ -98,7 +98,7 @@ class SubsequenceMachine:
         distinct = [set(words) for words in split]
         if len(self.seen) > CACHED:
             self.seen.clear()
-        new = list(set().union(*(words - self.seen.keys() for words in distinct)))
+        new = list(set().union(*(words.difference(self.seen) for words in distinct)))
         self.seen.update(zip(new, self.margins(new).tolist()))
         rows = np.zeros((len(texts), 4))
         for row, words, own in zip(rows, split, distinct):
@@ -172,7 +172,7 @@ def fit_words(documents: list[list[str]], labels: np.ndarray) -> SubsequenceMach
     features = np.hstack([kernel @ root, np.ones((len(words), 1))])
     at = {w: i for i, w in enumerate(suspects)}
     bags = [np.array([at[w] for w in d if w in at]) for d, y in zip(documents, labels) if y]
-    often = np.array([toxic[w] for w in suspects], float)
+    often = np.array([toxic[w] for w in suspects], float) ** 1.5  # words that recur in toxic documents only
     bad = np.ones(len(suspects), bool)
     for _ in range(6):
         rows = np.concatenate([np.flatnonzero(bad), np.arange(len(suspects), len(words))])
