@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.session import checkpoint_root
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``data_dir``."""
@@ -30,6 +32,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, mo
     return docs.select(key, "text").join(F.broadcast(picked[0].union(picked[1])), key).select("text", "label")
 
 
+def lookup(df: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``df`` checkpointed, and broadcast in joins if it has at most ``most`` narrow rows.
+
+    A larger one is left to Spark, which joins by a shuffle and splits hot keys.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.count() <= most else kept
+
+
+def without(docs: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key isn't among ``ids``; those with a null key stay."""
+    return docs.join(lookup(ids.select(F.col(key)).where(F.col(key).isNotNull()).distinct()), key, "left_anti").select(docs.columns)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a task holds few decoded texts at a time."""
     for batch in batches:

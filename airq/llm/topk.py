@@ -115,10 +115,10 @@ def top_inner_products(queries: DataFrame, rows: DataFrame, k: int = 20, key: st
     width = F.size("vector").alias("width")
     left = queries.select(
         "id", "vector", width, F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).cast("long").alias("rb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(row_blocks - 1).cast("long"))).alias("rb"),
     )
     right = rows.select(
-        "id", "vector", width, F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).cast("long").alias("qb"),
+        "id", "vector", width, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("qb"),
         F.pmod(F.xxhash64("id", F.lit(1)), F.lit(row_blocks)).alias("rb"),
     )
 
