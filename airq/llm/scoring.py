@@ -22,7 +22,7 @@ from airq.llm.common import fold, table
 from airq.llm.tree_weighting import DEPTH, ContextTree, coded_bytes
 from airq.session import scratch_dir
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 48 << 20
 #: A context is kept if it has seen at least this share of the corpus, so there are at most 2 ** 17 of each length.
 LEAST_SHARE = 2.0**-17
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
@@ -139,7 +139,7 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
         ], names=["key", "n_tokens", "n_known", "base_score", "score"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    result = rows.groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(
+    result = rows.drop("learned").groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(
         score_block, f"key {kind}, n_tokens long, n_known long, base_score double, score double"
     )
     return result.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
