@@ -125,8 +125,8 @@ def train_margin(features: np.ndarray, labels: np.ndarray, weight: np.ndarray, p
     return w
 
 
-def landmark_kernel(words: list[str], landmarks: list[str], alphabet: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The kernel of all words with the landmarks, and the landmarks' own vectors of subsequences."""
+def landmark_kernel(words: list[str], landmarks: list[str], alphabet: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kernel of all words with the landmarks, the landmarks' subsequences, and their weights in each landmark."""
     numbers, weights, owners = subsequences(landmarks, alphabet)
     used, column = np.unique(numbers, return_inverse=True)
     vectors = np.zeros((len(used) + 1, len(landmarks)), np.float32)
@@ -134,15 +134,13 @@ def landmark_kernel(words: list[str], landmarks: list[str], alphabet: dict[str,
     place = np.full(LETTERS**3, len(used))
     place[used] = np.arange(len(used))
     kernel = np.zeros((len(words), len(landmarks)))
-    for start in range(0, len(words), 500):
-        part = words[start : start + 500]
+    for start in range(0, len(words), 250):
+        part = words[start : start + 250]
         numbers, weights, owners = subsequences(part, alphabet)
         share = np.zeros((len(part), len(used) + 1), np.float32)
         np.add.at(share, (owners, place[numbers]), weights / norms(part, numbers, weights, owners)[owners])
-        kernel[start : start + 500] = share @ vectors
-    full = np.zeros((LETTERS**3, len(landmarks)), np.float32)
-    full[used] = vectors[:-1]
-    return kernel, full
+        kernel[start : start + 250] = share @ vectors
+    return kernel, used, vectors[:-1]
 
 
 def fit_words(documents: list[list[str]], labels: np.ndarray) -> SubsequenceMachine:
@@ -164,7 +162,7 @@ def fit_words(documents: list[list[str]], labels: np.ndarray) -> SubsequenceMach
     suspects = sorted(toxic, key=lambda w: (-toxic[w], w))[:CLEAN_WORDS]
     landmarks = suspects[: LANDMARKS * 3 // 4] + good[: LANDMARKS // 4]
     words = suspects + good
-    kernel, vectors = landmark_kernel(words, landmarks, alphabet)
+    kernel, used, vectors = landmark_kernel(words, landmarks, alphabet)
     row = {w: i for i, w in enumerate(words)}
     values, basis = np.linalg.eigh(kernel[[row[w] for w in landmarks]])
     kept = values > 1e-4 * values.max()
@@ -187,7 +185,9 @@ def fit_words(documents: list[list[str]], labels: np.ndarray) -> SubsequenceMach
         if (now == bad).all():
             break
         bad = now
-    return SubsequenceMachine(alphabet, (vectors @ (root @ w[:-1])).astype(float), float(w[-1]))
+    weights = np.zeros(LETTERS**3)
+    weights[used] = vectors @ (root @ w[:-1])
+    return SubsequenceMachine(alphabet, weights, float(w[-1]))
 
 
 def fit_curve(evidence: np.ndarray, labels: np.ndarray, share: float) -> np.ndarray:
