@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from airq.llm.common import fold, labelled_sample, slices, table, texts_of
 
-#: Labelled documents that a model is fitted on, at most.
-SAMPLE = 3000
+#: Labelled documents of either kind that a model is fitted on, at most.
+SAMPLE = 1000
 SYMBOL, UPPER, LOWER, DIGIT, SPACE = range(5)
 
 

@@ -27,7 +27,7 @@ from airq.llm.common import fold, labelled_sample, slices, table, texts_of
 from airq.llm.quality import ascend, score_texts
 
 #: Labelled documents of either kind, landmark words, and words of clean texts that a model is fitted on, at most.
-SAMPLE, LANDMARKS, CLEAN_WORDS = 2000, 400, 12_000
+SAMPLE, LANDMARKS, CLEAN_WORDS = 2000, 400, 8000
 LETTERS = 64
 DECAY = 0.5
 #: How far after the first letter the second and the third may stand.
@@ -115,6 +115,7 @@ def train_margin(features: np.ndarray, labels: np.ndarray, weight: np.ndarray, p
     """A linear machine with squared hinge loss, by Newton's method; ``labels`` are -1 and 1."""
     w = np.zeros(features.shape[1])
     ridge = penalty * np.eye(len(w))
+    labels, weight = labels.astype(np.float32), weight.astype(np.float32)
     for _ in range(15):
         inside = labels * (features @ w) < 1
         x, r = features[inside], weight[inside]
@@ -133,7 +134,7 @@ def landmark_kernel(words: list[str], landmarks: list[str], alphabet: dict[str,
     np.add.at(vectors, (column, owners), weights / norms(landmarks, numbers, weights, owners)[owners])
     place = np.full(LETTERS**3, len(used))
     place[used] = np.arange(len(used))
-    kernel = np.zeros((len(words), len(landmarks)))
+    kernel = np.zeros((len(words), len(landmarks)), np.float32)
     for start in range(0, len(words), 250):
         part = words[start : start + 250]
         numbers, weights, owners = subsequences(part, alphabet)
@@ -167,7 +168,8 @@ def fit_words(documents: list[list[str]], labels: np.ndarray) -> SubsequenceMach
     values, basis = np.linalg.eigh(kernel[[row[w] for w in landmarks]])
     kept = values > 1e-4 * values.max()
     root = basis[:, kept] / np.sqrt(values[kept])
-    features = np.hstack([kernel @ root, np.ones((len(words), 1))])
+    features = np.hstack([kernel @ root, np.ones((len(words), 1))]).astype(np.float32)
+    del kernel
     at = {w: i for i, w in enumerate(suspects)}
     bags = [np.array([at[w] for w in d if w in at]) for d, y in zip(documents, labels) if y]
     often = np.array([toxic[w] for w in suspects], float) ** 1.5  # words that recur in toxic documents only
@@ -218,7 +220,8 @@ def fit_toxicity(sample: DataFrame, share: float) -> SubsequenceMachine:
     labels = np.array(rows.column("label").to_pylist(), int)
     machine = fit_words(rows.column("words").to_pylist(), labels)
     if 0 < labels.sum() < len(labels):
-        machine.curve = fit_curve(machine.evidence(rows.column("text").to_pylist()), labels, share)
+        parts = (rows.column("text").slice(i, 256).to_pylist() for i in range(0, len(rows), 256))
+        machine.curve = fit_curve(np.concatenate([machine.evidence(p) for p in parts]), labels, share)
     machine.seen.clear()
     return machine
 
