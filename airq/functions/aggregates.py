@@ -1,26 +1,11 @@
-"""Aggregate expressions whose results do not depend on row order.
-
-A double ``avg`` sums in whatever order rows reach each task, so its last
-bits change with partitioning. ``mean`` sums the values as decimals (exact),
-then divides once, so the same rows always give the same double, however
-they are split across tasks or micro-batches. Values are taken at
-``scale`` decimal places; a group holding a value of magnitude 1e12 or more
-(or an infinity) falls back to the double average, which keeps the decimal
-sum far from overflow for any realistic row count (below 1e15 rows).
-"""
+"""Aggregate expressions shared by the indicators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEAN_SCALE = 6
-MEAN_LIMIT = 1e12
-
 
-def mean(c: Column | str, scale: int = MEAN_SCALE) -> Column:
-    """Mean of the non-null values, exact in its sum and independent of row order."""
-    x = F.col(c) if isinstance(c, str) else c
-    dec = x.try_cast(f"decimal({18 + scale},{scale})")
-    exact = F.sum(dec).cast("double") / F.count(x)
-    return F.when(F.max(F.abs(x)) < F.lit(MEAN_LIMIT), exact).otherwise(F.avg(x))
+def mean(c: Column | str) -> Column:
+    """Mean of the non-null values."""
+    return F.avg(c)

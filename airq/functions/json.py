@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_CORRUPT = "_corrupt_record"
-_PROBE = T.StructType([T.StructField(_CORRUPT, T.StringType())])
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (NaN and Infinity allowed); false for null text."""
-    parsed = F.from_json(text, _PROBE, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"})
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    """True when the text is one JSON object (NaN and Infinity allowed); false for null text.
+
+    Spark's reader stops after the first value, so the text is read as an
+    array's first element with a mark behind it: what follows an object, or a
+    second one, then shows.
+    """
+    marked = F.concat(F.lit("["), text, F.lit(',"end"]'))
+    parsed = F.from_json(marked, "array<string>", {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    whole = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1)) == "end") & F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{")
+    return F.coalesce(whole, F.lit(False))
 
 
 def json_number_text(c: Column) -> Column:

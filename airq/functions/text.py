@@ -33,8 +33,8 @@ def clean_text(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Colum
 
 
 # Optional sign, digits with an optional fraction, optional exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INFINITY = r"^[+-]?(?i:inf|infinity)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INFINITY = r"^[+-]?(?i:inf|infinity)\z"
 
 
 def lenient_double(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Column:
@@ -45,7 +45,7 @@ def lenient_double(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> C
     """
     t = clean_text(c, null_words)
     return (
-        F.when(t.rlike(_DECIMAL), t.cast("double"))
+        F.when(t.rlike(_DECIMAL), t.try_cast("double"))
         .when(t.rlike(_INFINITY), F.when(t.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
 
@@ -57,7 +57,7 @@ def finite_or_null(c: ColumnLike) -> Column:
 
 
 # M/d/yyyy with an optional H:mm:ss and an optional AM/PM marker.
-_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2}(?: [AaPp][Mm])?)?$"
+_US = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?: [0-9]{1,2}:[0-9]{2}:[0-9]{2}(?: [AaPp][Mm])?)?\z"
 # yyyy-M-d with an optional H:mm:ss after a space or a T, or any text starting
 # with a full yyyy-MM-dd date: both are read by the ISO cast.
 _ISO = r"^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T][0-9]{1,2}:[0-9]{2}:[0-9]{2})?$|[0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -100,7 +100,7 @@ def parse_event_ts(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> C
     )
 
 
-_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
 def calendar_day(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> Column:

@@ -38,11 +38,8 @@ def lake_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
     opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
     parsed = F.from_json(F.col("line"), schema, opts)
-    # A value of the wrong type (a quoted number, say) also marks the record;
-    # only lines flagged so are checked again for being one JSON object.
-    ok = F.coalesce(
-        parsed.isNotNull() & (parsed[_CORRUPT].isNull() | is_json_object(F.col("line"))), F.lit(False)
-    )
+    # A value of the wrong type (a quoted number, say) leaves the line well-formed.
+    ok = is_json_object(F.col("line"))
     bad = F.col("line")
     if strict:
         bad = F.raise_error(F.concat(F.lit("malformed lake line in "), F.col("file_name"), F.lit(": "), F.col("line")))

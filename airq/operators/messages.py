@@ -35,7 +35,7 @@ def decode_payloads(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> Da
     null. A null, non-UTF-8 or malformed value gives nine nulls.
     """
     text = payload_text("value")
-    ev = F.from_json(text, EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
+    ev = F.from_json(F.when(is_json_object(text), text), EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
     return messages.select(
         *keep,
         *[ev[f].alias(f) for f in EVENT_FIELDS[:3]],
@@ -80,7 +80,7 @@ def decode_live(messages: DataFrame) -> DataFrame:
     """
     text = payload_text("value")
     parsed = F.from_json(text, _LIVE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "allowNonNumericNumbers": "true"})
-    ok = parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    ok = is_json_object(text)
     return messages.select(
         *POSITION,
         "timestamp",

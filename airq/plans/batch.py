@@ -19,7 +19,7 @@ from airq.operators.indicators import daily_mean, sensor_measures, top_k
 from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
 from airq.operators.quality import export_quality_counts
 from airq.operators.sampling import first_rows, fixed_size_sample
-from airq.plans.tables import row_identity, spread, table
+from airq.plans.tables import row_identity, table
 from airq.schema import PM25_THRESHOLD
 from airq.session import scratch_dir
 from airq.sinks.files import write_csv_report
@@ -69,7 +69,7 @@ def reports_from_readings(readings: DataFrame, where: Column | None, threshold:
 
 def read_report(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A written report read back with its schema."""
-    return spark.read.option("header", "true").option("escape", '"').schema(REPORT_SCHEMAS[name]).csv(path)
+    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').schema(REPORT_SCHEMAS[name]).csv(path)
 
 
 def run_batch_reports(raw: DataFrame, out_dir: str, work_dir: str, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, str]:
@@ -190,19 +190,20 @@ def bind_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_measurements(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
     """A seeded fixed-size sample of the wide export, written as one headered CSV."""
-    raw = table(spark, data_dir, WIDE, spread_out=False)
+    raw = table(spark, data_dir, WIDE)
     file_path, row_index = row_identity()
-    keyed = spread(raw.withColumns({"_file": file_path, "_row": row_index}))
+    keyed = raw.withColumns({"_file": file_path, "_row": row_index})
     sample = fixed_size_sample(keyed, n, seed, identity=[F.col("_file"), F.col("_row")], ignore=("_file", "_row"))
-    sample = sample.drop("_file", "_row")
-    path = f"{scratch_dir(spark, 'sample')}/sample"
-    write_csv_report(sample, path, single_file=True)
+    work = scratch_dir(spark, "sample")
+    sample.drop("_file", "_row").write.parquet(f"{work}/rows")  # by all tasks, before one writes the CSV file
+    sample = spark.read.parquet(f"{work}/rows")
+    write_csv_report(sample, f"{work}/sample", single_file=True)
     return sample
 
 
 def first_rows_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the wide export in file order (a preview; 0 means all)."""
-    return first_rows(table(spark, data_dir, WIDE, spread_out=False), n, order=row_identity())
+    return first_rows(table(spark, data_dir, WIDE), n, order=row_identity())
 
 
 

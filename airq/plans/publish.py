@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ def publish(
     """Write events as keyed JSON messages: to Kafka when servers are given, else to a topic folder.
 
     Offline, messages are hash-partitioned by key into ``partitions`` topic
-    partitions (as a keyed producer does), and offsets count from 0 within
-    each partition.
+    partitions (as a keyed producer does). Offsets rise from the highest one
+    published before and can have gaps.
     """
     msgs = encode_events(events)
     if bootstrap_servers:
@@ -52,12 +53,14 @@ def publish(
         return
     if folder is None:
         raise ValueError("either a topic folder or bootstrap servers are needed")
-    # Within a partition, monotonically_increasing_id counts rows from 0 in
-    # its low 33 bits; the partition index sits in the bits above.
-    staged = msgs.repartition(partitions, "key").select(
+    try:
+        last = msgs.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(folder).agg(F.max("offset")).first()[0]
+    except AnalysisException:  # nothing has been published there
+        last = None
+    staged = msgs.select(
         "key", "value", F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("offset"),
+        F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
+        (F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
     )
     staged.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(folder)

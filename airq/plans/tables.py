@@ -2,36 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.session import checkpoint_root
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in ``data_dir``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-def table(spark: SparkSession, data_dir: str, name: str, spread_out: bool = True) -> DataFrame:
-    """The Parquet table ``name`` in ``data_dir``, spread over the cluster's cores when small."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_out else df
 
+def row_identity() -> list[Column]:
+    """Columns naming a row of a table uniquely: its file's place inside the table, and its index there.
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than cores across all cores.
-
-    Parsing raw text is CPU-bound, and a small table stored as one row group
-    would otherwise be parsed by a single task. Such a table is redistributed
-    and checkpointed (to the shared checkpoint folder), so that filters on
-    parsed values cannot be pushed back into the single scan task. A table
-    with at least as many splits as cores, as any large input has, is
-    returned unchanged and keeps its scan pushdown.
+    They stay the same when the table is moved.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(cores).checkpoint(eager=True)
-
-
-def row_identity() -> list:
-    """Columns naming a row of a file scan uniquely and repeatably: file path and row index."""
-    return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return [F.regexp_replace(F.col("_metadata.file_path"), r"^.*?\.parquet(/|$)", ""), F.col("_metadata.row_index")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +53,7 @@ def read_lake(spark: SparkSession, path: str, strict: bool = False) -> DataFrame
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     )
     root = path.rstrip("/")
-    rel = F.regexp_replace(F.col("file_name"), r"^.*?" + _re_escape(root.split("://")[-1]) + "/?", "")
+    rel = F.regexp_replace(F.col("file_name"), r"^.*?" + _re_escape(quote(root.split("://")[-1], safe="/:%+,;=@&$!'()*~")) + "/?", "")
     return lake_events(lines.withColumn("file_name", rel), strict=strict)
 
 
@@ -69,12 +71,12 @@ INDICATOR_SCHEMAS = {
 
 
 def read_indicator_results(
-    spark: SparkSession, folder: str, key: str, value: str, missing_ok: bool = True
+    spark: SparkSession, folder: str, key: str, value: str, missing_ok: bool = True, commas: bool = False
 ) -> DataFrame:
     """Headerless ``key<TAB>value`` indicator results read back from a result folder.
 
     When any ``part-r-*`` file exists only those are read, otherwise every
-    ``part-*`` file. Keys containing a comma are dropped. A missing folder
+    ``part-*`` file. Keys containing a comma are dropped unless ``commas`` is set. A missing folder
     gives no rows when ``missing_ok``, else raises.
     """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
@@ -87,4 +89,4 @@ def read_indicator_results(
         raise
     reducer_parts = any(f.rsplit("/", 1)[-1].startswith("part-r-") for f in files)
     df = reader.option("pathGlobFilter", "part-r-*" if reducer_parts else "part-*").csv(folder)
-    return df.where(~F.col(key).contains(","))
+    return df if commas else df.where(~F.col(key).contains(","))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airq.functions.aggregates import MEAN_LIMIT, MEAN_SCALE, mean
+from airq.functions.aggregates import mean
 from airq.operators.messages import POSITION, decode_live, decode_payloads, to_lake_events
 from airq.schema import LAKE_SCHEMA, MESSAGE_SCHEMA, PM25_THRESHOLD
 
@@ -167,9 +167,7 @@ def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD, dedup_del
     pm25 = F.col("pm25")
     return live.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.sum(pm25.try_cast(f"decimal({18 + MEAN_SCALE},{MEAN_SCALE})")).alias("pm25_exact_sum"),
         F.sum(pm25).alias("pm25_sum"),
-        F.max(F.abs(pm25)).alias("pm25_max_abs"),
         F.count(pm25).alias("pm25_n"),
         F.count_if(pm25 > F.lit(threshold)).alias("exceedances"),
     )
@@ -180,9 +178,7 @@ def kpis_from_state(state: DataFrame) -> DataFrame:
     return state.agg(
         F.sum("events").cast("long").alias("events"),
         F.count("sensor_id").cast("long").alias("sensors"),
-        F.when(
-            F.max("pm25_max_abs") < F.lit(MEAN_LIMIT), F.sum("pm25_exact_sum").cast("double") / F.sum("pm25_n")
-        ).otherwise(F.sum("pm25_sum") / F.sum("pm25_n")).alias("avg_pm25"),
+        F.try_divide(F.sum("pm25_sum"), F.sum("pm25_n")).alias("avg_pm25"),
         F.sum("exceedances").cast("long").alias("exceedances"),
     ).select(
         F.coalesce("events", F.lit(0)).alias("events"),
@@ -246,14 +242,11 @@ def run_fanout(
     try:
         pending = dict(queries)
         while pending:
-            spark.streams.awaitAnyTermination()
-            for name, q in list(pending.items()):
-                if not q.isActive:
-                    if q.exception() is not None:
-                        raise q.exception()
-                    pending.pop(name)
-            spark.streams.resetTerminated()
-            if pending and not available_now:
+            # Only these queries are waited for: others in the session may end at any time.
+            ended = [name for name, q in pending.items() if q.awaitTermination(1)]
+            for name in ended:
+                pending.pop(name)
+            if ended and not available_now:
                 break
     finally:
         for q in queries.values():
@@ -269,9 +262,7 @@ def read_lake_output(spark: SparkSession, lake: str) -> DataFrame:
 
 def live_sensor_table(state: DataFrame) -> DataFrame:
     """Per-sensor live figures from the live state: mean PM2.5 and exceedance count (null sensor left out)."""
-    avg = F.when(
-        F.col("pm25_max_abs") < F.lit(MEAN_LIMIT), F.col("pm25_exact_sum").cast("double") / F.col("pm25_n")
-    ).otherwise(F.col("pm25_sum") / F.col("pm25_n"))
+    avg = F.try_divide("pm25_sum", "pm25_n")
     return state.where(F.col("sensor_id").isNotNull()).select(
         "sensor_id", avg.alias("avg_pm25"), F.col("exceedances").cast("long").alias("exceedance")
     )
