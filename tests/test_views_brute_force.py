@@ -124,9 +124,13 @@ def test_format_detecting_load_counts(spark, d):
 def test_stream_live_rankings_equal_batch(spark, d):
     from airq.streaming import jobs
 
-    assert [tuple(r) for r in jobs.stream_live_top_pm25_sensors(spark, d).orderBy("rank").collect()] == [
-        tuple(r) for r in live.live_top_pm25_sensors(spark, d).orderBy("rank").collect()
-    ]
+    got, want = (
+        [tuple(r) for r in top(spark, d).orderBy("rank").collect()]
+        for top in (jobs.stream_live_top_pm25_sensors, live.live_top_pm25_sensors)
+    )
+    assert len(got) == len(want)
+    for a, b in zip(got, want):  # means are summed in another order
+        assert all(x == pytest.approx(y, rel=1e-9) if isinstance(y, float) else x == y for x, y in zip(a, b))
     assert [tuple(r) for r in jobs.stream_live_top_exceedance_sensors(spark, d).orderBy("rank").collect()] == [
         tuple(r) for r in live.live_top_exceedance_sensors(spark, d).orderBy("rank").collect()
     ]
