@@ -57,7 +57,7 @@ STATEMENTS = {
     ],
     "all-rights-reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
 }
-#: Corpus paragraphs that the class "unknown" is learned from, at most.
+#: Corpus paragraphs that the class "unknown" is learned from, at most: one for each of so many hash buckets.
 SAMPLE = 2000
 #: The share of word pairs, of the paragraph's and the statement's together, that must agree.
 ALIKE = 0.5
@@ -123,7 +123,8 @@ def licence_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     spark = docs.sparkSession
     docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sample = docs.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select(F.element_at(F.split("text", "\n"), -1).alias("p"))
+    paragraphs = docs.select(F.xxhash64("key").alias("hash"), F.element_at(F.split("text", "\n"), -1).alias("p"))
+    sample = paragraphs.groupBy(F.pmod("hash", F.lit(SAMPLE)).alias("bucket")).agg(F.min(F.struct("hash", "p")).alias("first")).orderBy("bucket").select("first.p")
     marks = {t for statements in STATEMENTS.values() for s in statements for t in terms(s) if " " in t}
     unknown = [r.p for r in sample.toLocalIterator() if not marks & set(terms(r.p))]
     weights, constant, classes = fit_families(unknown)
