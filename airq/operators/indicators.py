@@ -113,6 +113,33 @@ def sensor_measures(readings: DataFrame, where: Column | None = None, threshold:
     )
 
 
+def exceedance_episodes(readings: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
+    """Unbroken runs of PM2.5 above the threshold per sensor, with their first and last moment and peak.
+
+    Readings of a sensor at the same time are one moment, at their highest
+    value. Moments of one run have the same number of low moments before
+    them. That number is counted within each day and added to the days
+    before, so no task sorts more than one sensor's day.
+    """
+    low = F.col("level") <= F.lit(threshold)
+    moments = (
+        readings.where(F.col("pm25").isNotNull())
+        .groupBy("sensor_id", "event_ts").agg(F.max("pm25").alias("level"))
+        .withColumn("day", F.to_date("event_ts"))
+    )
+    earlier = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("sensor_id", "day").agg(F.count_if(low).alias("lows"))
+    days = days.select("sensor_id", "day", F.coalesce(F.sum("lows").over(earlier), F.lit(0)).alias("lows_before"))
+    so_far = F.count_if(low).over(Window.partitionBy("sensor_id", "day").orderBy("event_ts"))
+    return (
+        moments.withColumn("lows_today", so_far).where(~low)
+        .join(days, ["sensor_id", "day"])
+        .groupBy("sensor_id", (F.col("lows_before") + F.col("lows_today")).alias("run"))
+        .agg(F.min("event_ts").alias("started_at"), F.max("event_ts").alias("ended_at"), F.count("*").alias("moments"), F.max("level").alias("peak_pm25"))
+        .drop("run")
+    )
+
+
 def sensor_summary(readings: DataFrame, where: Column | None = None) -> DataFrame:
     """The sensor map report: per-sensor means, name and coordinates, aggregated then filtered.
 

@@ -76,25 +76,49 @@ def as_table_rows(rows: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
     )
 
 
+TABLE_COLUMNS = ("row_key", "sensor_id", "m", "l", "t", "loaded_at")
+
+
+def winning_rows(new_rows: DataFrame) -> DataFrame:
+    """One new row per key: the one with the latest ingestion time text, then the greatest sensor id."""
+    best = F.max_by(F.struct(*TABLE_COLUMNS[1:]), F.struct("ingestion_time", "sensor_id"))
+    return new_rows.groupBy("row_key").agg(best.alias("r")).select("row_key", "r.*")
+
+
+def replace_rows(existing: DataFrame, winners: DataFrame) -> DataFrame:
+    """The table with ``winners`` (one per key) in place of the old rows of their keys.
+
+    Old rows are kept by a left anti join, which adaptive execution runs as a
+    broadcast of the new keys when their measured size is small and as a
+    sort-merge join beyond. ``winners`` is read twice, so write it first.
+    """
+    kept = existing.select(*TABLE_COLUMNS).join(winners.select("row_key"), "row_key", "left_anti")
+    return kept.unionByName(winners)
+
+
 def upsert(existing: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Merge new rows into the table: one row per key, a new row replaces an old one entirely.
-
-    Among new rows sharing a key the winner has the latest ingestion time
-    text, then the greatest sensor id (``max_by``, aggregated map-side before
-    the shuffle of the new rows only). Old rows are kept unless their key has
-    a new row: a left anti join, which adaptive execution runs as a broadcast
-    of the new keys when their measured size is small (the existing table is
-    then filtered in place, never shuffled) and as a sort-merge join beyond.
+    """Merge new rows into the table: one row per key, a new row replaces an old one entirely."""
+    return replace_rows(existing, winning_rows(new_rows))
+
+
+def serving_differences(rows: DataFrame, served: DataFrame) -> DataFrame:
+    """Keys of ``rows`` that the table ``served`` lacks (``missing``) or holds other values for (``differs``).
+
+    Each key's winning row counts, as in a load. When several rows tie, it is
+    enough that one of them is served: whether a row agrees is the last
+    member of the rank, so one aggregate finds both.
     """
-    cols = ["row_key", "sensor_id", "m", "l", "t", "loaded_at"]
-    rank = F.struct("ingestion_time", "sensor_id")
-    winners = (
-        new_rows.groupBy("row_key")
-        .agg(F.max_by(F.struct(*cols[1:]), rank).alias("r"))
-        .select("row_key", "r.*")
+    values = {"pm25": "m", "no2": "m", "latitude": "l", "longitude": "l"}
+    table = served.select("row_key", "loaded_at", F.lit(True).alias("found"), *[F.col(f"{family}.{v}").alias(f"served_{v}") for v, family in values.items()])
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"served_{v}"))
+    joined = rows.join(table, "row_key", "left").withColumn("same", F.col("found").isNotNull() & same)
+    best = joined.groupBy("row_key").agg(
+        F.max(F.struct("ingestion_time", "sensor_id", "same")).alias("best"), F.max("found").alias("found"), F.max("loaded_at").alias("loaded_at")
     )
-    kept = existing.select(*cols).join(winners.select("row_key"), "row_key", "left_anti")
-    return kept.unionByName(winners)
+    status = F.when(F.col("found").isNull(), "missing").otherwise("differs")
+    return best.where(~F.col("best.same")).select("row_key", status.alias("status"), "loaded_at")
 
 
 def next_load_time(existing: DataFrame) -> _dt.datetime:

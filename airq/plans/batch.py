@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airq.functions.text import calendar_day, clean_text, lenient_double, parse_event_ts
 from airq.operators.columns import bind_columns, binding_table, header_table, normalize_columns
-from airq.operators.indicators import daily_mean, sensor_measures, top_k
+from airq.operators.indicators import daily_mean, exceedance_episodes, sensor_measures, top_k
 from airq.operators.readings import clean_readings, is_clean, located_readings, threshold_readings, typed_readings
 from airq.operators.quality import export_quality_counts
 from airq.operators.sampling import first_rows, fixed_size_sample
@@ -44,12 +44,18 @@ def export_readings(spark: SparkSession, data_dir: str, name: str = WIDE) -> Dat
 def reports_from_readings(readings: DataFrame, where: Column | None, threshold: float = PM25_THRESHOLD, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
     """The five reports as (frame, sort order, single file) over the selected readings.
 
-    The four per-sensor reports share one aggregation; the daily series is a
-    second, tiny one.
+    Each frame computes what it needs; ``run_batch_reports`` writes the
+    per-sensor figures once and takes four reports from them.
     """
-    sensors = sensor_measures(readings, where, threshold)
     return {
         "avg_pm25_by_day": (daily_mean(readings, "pm25", where=where), ["event_date"], True),
+        **reports_from_sensors(sensor_measures(readings, where, threshold), k),
+    }
+
+
+def reports_from_sensors(sensors: DataFrame, k: int = 10) -> dict[str, tuple[DataFrame, list, bool]]:
+    """The four per-sensor reports over the figures of ``sensor_measures``."""
+    return {
         "avg_no2_by_sensor": (sensors.where(F.col("avg_no2").isNotNull()).select("sensor_id", "avg_no2"), ["sensor_id"], False),
         "top_pm25_sensors": (top_k(sensors.where(F.col("avg_pm25").isNotNull()), "avg_pm25", k), ["rank"], True),
         "pm25_exceedances": (
@@ -78,15 +84,20 @@ def run_batch_reports(raw: DataFrame, out_dir: str, work_dir: str, threshold: fl
     Headers are normalized and bound by alias (a missing required column
     fails, listing the available ones). Typed readings with a ``clean`` flag
     are written once to ``work_dir`` as Parquet, so the raw text is parsed a
-    single time and every report scans a compact typed table, with the flag
-    pushed into the scan.
+    single time. The per-sensor figures are written once as well, one row
+    per sensor, and four of the reports are read off them.
     """
     spark = raw.sparkSession
     typed_path = f"{work_dir}/readings"
-    typed_readings(raw).withColumn("clean", is_clean()).write.mode("overwrite").parquet(typed_path)
+    typed_readings(raw).withColumn("clean", is_clean()).write.parquet(typed_path)
     clean = spark.read.parquet(typed_path).where(F.col("clean"))
+    sensor_measures(clean, None, threshold).write.parquet(f"{work_dir}/sensors")
+    reports = {
+        "avg_pm25_by_day": (daily_mean(clean, "pm25"), ["event_date"], True),
+        **reports_from_sensors(spark.read.parquet(f"{work_dir}/sensors"), k),
+    }
     paths = {}
-    for name, (df, order, single) in reports_from_readings(clean, None, threshold, k).items():
+    for name, (df, order, single) in reports.items():
         paths[name] = f"{out_dir}/{name}"
         write_csv_report(df, paths[name], order_by=order, single_file=single)
     return paths
@@ -146,6 +157,16 @@ def threshold_export_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return threshold_readings(clean_readings(export_readings(spark, data_dir)))
 
 
+def export_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of lasting high PM2.5 per sensor of the wide export.
+
+    The clean readings are written first: they are read twice, and parsing them costs most.
+    """
+    path = scratch_dir(spark, "episodes")
+    clean_export_readings(spark, data_dir).select("sensor_id", "event_ts", "pm25").write.parquet(path)
+    return exceedance_episodes(spark.read.parquet(path))
+
+
 def node_export_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of the second export, whose changed header is bound by alias."""
     return export_readings(spark, data_dir, NODES)

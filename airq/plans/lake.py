@@ -17,13 +17,15 @@ from airq.operators.serving import (
     first_rows,
     key_lookup,
     next_load_time,
+    replace_rows,
+    serving_differences,
     serving_export,
     serving_load_counts,
     serving_rows,
-    upsert,
+    winning_rows,
 )
 from airq.plans.tables import table
-from airq.schema import PM25_THRESHOLD
+from airq.schema import LAKE_SCHEMA, PM25_THRESHOLD
 from airq.session import scratch_dir
 from airq.sinks.files import write_headerless_csv, write_partitioned_table, write_sorted_table, write_tsv
 
@@ -44,7 +46,7 @@ def run_lake_indicators(events: DataFrame, out_dir: str, threshold: float = PM25
     """All three indicators from one lake read, each written as headerless TSV in key order."""
     spark = events.sparkSession
     rows_path = f"{out_dir}/_rows"
-    lake_indicators(events, threshold).write.mode("overwrite").parquet(rows_path)
+    lake_indicators(events, threshold).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     for name in ("avg_pm25_by_day", "avg_no2_by_sensor", "pm25_exceedances"):
         one = rows.where(F.col("indicator") == name)
@@ -118,7 +120,7 @@ def run_serving_load(events: DataFrame, existing: DataFrame, out_dir: str) -> di
     """
     spark = events.sparkSession
     new_path = f"{out_dir}/new_rows"
-    serving_rows(events).write.mode("overwrite").parquet(new_path)
+    serving_rows(events).write.parquet(new_path)
     rows = spark.read.parquet(new_path)
     # Counts as plain aggregates (exact under task re-runs): rows written are
     # the stored new rows; lines read need only the file names, not a parse.
@@ -126,7 +128,9 @@ def run_serving_load(events: DataFrame, existing: DataFrame, out_dir: str) -> di
     counts = {"written": written, "skipped": events.select("file_name").count() - written}
     write_headerless_csv(serving_export(rows), f"{out_dir}/export")
     loaded_at = next_load_time(existing)
-    merged = upsert(existing, as_table_rows(rows, loaded_at))
+    winners_path = f"{out_dir}/winners"
+    winning_rows(as_table_rows(rows, loaded_at)).write.parquet(winners_path)
+    merged = replace_rows(existing, spark.read.parquet(winners_path))
     snapshot = f"{out_dir}/snapshot-{loaded_at:%Y%m%dT%H%M%S%f}"
     write_sorted_table(merged, snapshot, "row_key")
     return {"export": f"{out_dir}/export", "snapshot": snapshot, "counts": counts, "loaded_at": loaded_at}
@@ -138,6 +142,35 @@ def serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run["snapshot"])
 
 
+def serving_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of the event lake that the serving table lacks, or serves with other values."""
+    return serving_differences(serving_rows(_events(spark, data_dir)), table(spark, data_dir, SERVING))
+
+
+def compact_lake(events: DataFrame, out_dir: str) -> None:
+    """Rewrite lake events as fewer, larger files in ``out_dir/events``, without repeats.
+
+    Events that agree in every field are one, unless they have no ingestion
+    time: those can't be told from genuine repeats, so all of them stay.
+    Malformed lines go to ``out_dir/malformed`` with their file names. The
+    events are parsed once; the old lake isn't touched.
+    """
+    fields = LAKE_SCHEMA.fieldNames()
+    events.select("file_name", "raw_value", *fields).write.parquet(f"{out_dir}/parsed")
+    parsed = events.sparkSession.read.parquet(f"{out_dir}/parsed")
+    good = parsed.where("raw_value is null").select(*fields)
+    once = good.where("ingestion_time is not null").distinct().union(good.where("ingestion_time is null"))
+    once.hint("rebalance").write.json(f"{out_dir}/events")
+    parsed.where("raw_value is not null").select("file_name", "raw_value").write.json(f"{out_dir}/malformed")
+
+
+def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event lake compacted into a new folder, and read back."""
+    out = scratch_dir(spark, "compaction")
+    compact_lake(_events(spark, data_dir), out)
+    return spark.read.schema(LAKE_SCHEMA).json(f"{out}/events")
+
+
 def serving_key_lookup(
     spark: SparkSession, data_dir: str, sensor_key: str = "REF-STATION-01",
     start: dt.datetime = dt.datetime(2025, 7, 1), end: dt.datetime = dt.datetime(2025, 7, 2),

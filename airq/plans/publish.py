@@ -10,7 +10,7 @@ from airq.functions.text import clean_text, lenient_double
 from airq.operators.columns import bind_columns, bound_column, normalize_columns
 from airq.operators.messages import decode_payloads, encode_events
 from airq.plans.tables import table
-from airq.schema import MESSAGE_SCHEMA, UNKNOWN_SENSOR
+from airq.schema import MESSAGE_SCHEMA, PRODUCER_ALIASES, UNKNOWN_SENSOR
 from airq.session import scratch_dir
 
 
@@ -25,7 +25,7 @@ def canonical_events(raw: DataFrame, limit: int = 0) -> DataFrame:
     cleaned time text, lenient measures and the ingestion instant. No row is dropped;
     ``limit`` caps the rows sent (0 means all)."""
     df = normalize_columns(raw)
-    b = bind_columns(df.columns, required=())
+    b = bind_columns(df.columns, PRODUCER_ALIASES, required=())
     raw_col = {f: bound_column(df, b.get(f)) for f in b}
     events = df.select(
         clean_text(raw_col["time"]).alias("event_time"),

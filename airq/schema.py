@@ -37,6 +37,12 @@ COLUMN_ALIASES: dict[str, tuple[str, ...]] = {
     "longitude": ("longitude", "lon"),
 }
 
+# Publishing also knows the headers of exports made by single devices.
+PRODUCER_ALIASES = COLUMN_ALIASES | {
+    "sensor_id": (*COLUMN_ALIASES["sensor_id"], "device_id"),
+    "longitude": (*COLUMN_ALIASES["longitude"], "lng"),
+}
+
 # Fields a batch report cannot run without.
 REQUIRED_FIELDS = ("time", "sensor_id", "pm25", "no2")
 

@@ -1,5 +1,5 @@
-"""File sinks. Every writer replaces earlier output at its path and never
-reads what it writes, so a job can be re-run after a failure."""
+"""File sinks. Every writer makes a new folder and fails if one is there, so
+nothing that an earlier run wrote is deleted; a job run again takes a new path."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def write_csv_report(df: DataFrame, path: str, order_by: Sequence | None = None, single_file: bool = False) -> None:
-    """A headered CSV report, replacing earlier output.
+    """A headered CSV report in a new folder.
 
     With ``order_by`` the rows are range-partitioned and sorted, so part files
     in name order hold the rows in order. ``single_file`` is for results known
@@ -18,22 +18,22 @@ def write_csv_report(df: DataFrame, path: str, order_by: Sequence | None = None,
     out = df.orderBy(*order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    out.write.option("header", "true").option("escape", '"').csv(path)
 
 
 def write_tsv(df: DataFrame, path: str, order_by: Sequence) -> None:
-    """Headerless ``key<TAB>value`` lines in key order, replacing earlier output."""
-    df.orderBy(*order_by).write.mode("overwrite").option("sep", "\t").option("header", "false").csv(path)
+    """Headerless ``key<TAB>value`` lines in key order, in a new folder."""
+    df.orderBy(*order_by).write.option("sep", "\t").option("header", "false").csv(path)
 
 
 def write_headerless_csv(df: DataFrame, path: str) -> None:
-    """Headerless CSV with nulls as empty fields, replacing earlier output."""
-    df.write.mode("overwrite").option("header", "false").option("nullValue", "").option("emptyValue", "").csv(path)
+    """Headerless CSV with nulls as empty fields, in a new folder."""
+    df.write.option("header", "false").option("nullValue", "").option("emptyValue", "").csv(path)
 
 
 def write_sorted_table(df: DataFrame, path: str, key: str) -> None:
     """A Parquet table range-partitioned and sorted by ``key`` (min/max statistics prune key lookups)."""
-    df.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    df.repartitionByRange(key).sortWithinPartitions(key).write.parquet(path)
 
 
 def write_partitioned_table(df: DataFrame, path: str, by: str, cluster: Sequence[str] = ()) -> None:
@@ -43,4 +43,4 @@ def write_partitioned_table(df: DataFrame, path: str, by: str, cluster: Sequence
     large day is split across many tasks while each task writes few folders.
     """
     out = df.repartitionByRange(by, *cluster) if cluster else df
-    out.write.mode("overwrite").partitionBy(by).parquet(path)
+    out.write.partitionBy(by).parquet(path)

@@ -23,6 +23,7 @@ through the driver and a reader always sees a complete epoch.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -31,10 +32,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airq.functions.aggregates import mean
+from airq.functions.text import clean_text, parse_event_ts
 from airq.operators.messages import POSITION, decode_live, decode_payloads, to_lake_events
 from airq.schema import LAKE_SCHEMA, MESSAGE_SCHEMA, PM25_THRESHOLD
 
 
+EPOCHS = "epoch long, folder string"
+#: Results of earlier micro-batches that a run leaves for readers still at them.
+EPOCHS_KEPT = 5
+
+
 def message_stream(
     spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -81,14 +88,39 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer
 
 
+def hourly_pm25(messages: DataFrame) -> DataFrame:
+    """Readings and mean PM2.5 per sensor and hour of event time, redeliveries left out.
+
+    There is no watermark, so a message counts in its own hour however late
+    it comes; the state holds every position and every hour of each sensor.
+    """
+    live = decode_live(messages.dropDuplicates(list(POSITION)))
+    events = live.select(clean_text("sensor_id").alias("sensor_id"), F.date_trunc("hour", parse_event_ts("event_time")).cast("timestamp_ntz").alias("hour_start"), "pm25")
+    return (
+        events.where("sensor_id is not null and hour_start is not null and pm25 is not null")
+        .groupBy("sensor_id", "hour_start")
+        .agg(F.count("*").alias("readings"), mean("pm25").alias("avg_pm25"))
+    )
+
+
+def start_hourly_pm25(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Hourly means per sensor, the whole table written after each micro-batch."""
+    return _start_complete(hourly_pm25(messages), out, checkpoint, available_now, interval, "hourly_pm25")
+
+
 def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch:012d}")
-        # A one-row pointer to the newest complete epoch, so readers need not
-        # list every epoch folder of a long-running stream.
-        batch.sparkSession.createDataFrame([(epoch,)], "epoch long").coalesce(1).write.mode("overwrite").json(
-            f"{out}/latest"
-        )
+        spark = batch.sparkSession
+        # A new folder for each attempt: what a failed one left is never read.
+        folder = f"{out}/epoch-{epoch:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(folder)
+        spark.createDataFrame([(epoch, folder.rsplit("/", 1)[1])], EPOCHS).coalesce(1).write.mode("append").json(f"{out}/epochs")
+        written.append(folder)
+        while len(written) > EPOCHS_KEPT:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
     return write
 
@@ -96,16 +128,17 @@ def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The complete result of the latest finished micro-batch written under ``out``.
 
-    Each micro-batch is an ``epoch=N`` folder, written before the ``latest``
-    pointer moves to it, so the epoch the pointer names is always complete.
+    Each micro-batch has a folder of its own, and is added to the list of
+    ``epochs`` when the folder is complete. Nothing in that list is ever
+    replaced, so a reader finds a complete result at any time.
     """
     try:
-        epoch = spark.read.schema("epoch long").json(f"{out}/latest").first()
+        newest = spark.read.schema(EPOCHS).json(f"{out}/epochs").agg(F.max_by("folder", "epoch")).first()[0]
     except AnalysisException:
-        epoch = None
-    if epoch is None:
+        newest = None
+    if newest is None:
         raise FileNotFoundError(f"no finished micro-batch under {out}")
-    return spark.read.parquet(f"{out}/epoch={epoch[0]:012d}")
+    return spark.read.parquet(f"{out}/{newest}")
 
 
 def start_ingest(
@@ -125,15 +158,9 @@ def start_ingest(
 
 
 def _start_complete(
-    agg: DataFrame, out: str | None, checkpoint: str, available_now: bool, interval: str | None, name: str
+    agg: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None, name: str
 ) -> StreamingQuery:
-    # With no output folder the whole result is printed each micro-batch,
-    # untruncated (a console view for small demonstrations).
-    w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
-    if out is None:
-        w = w.format("console").option("truncate", "false").option("numRows", "1000000")
-    else:
-        w = w.foreachBatch(_snapshot_writer(out))
+    w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_snapshot_writer(out))
     return _trigger(w, available_now, interval).start()
 
 

@@ -20,6 +20,7 @@ from airq.streaming.ingest import (
     read_lake_output,
     run_fanout,
     start_dedup_within_watermark,
+    start_hourly_pm25,
     start_ingest,
     start_live_state,
     start_sensor_averages,
@@ -54,6 +55,13 @@ def stream_sensor_exceedances(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_snapshot(spark, f"{root}/out")
 
 
+def stream_hourly_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 means per sensor over the whole topic, late messages counted in their own hour."""
+    root = scratch_dir(spark, "stream_hourly")
+    start_hourly_pm25(_topic(spark, data_dir), f"{root}/out", f"{root}/_checkpoints/hourly_pm25", available_now=True).awaitTermination()
+    return latest_snapshot(spark, f"{root}/out")
+
+
 def stream_live_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live KPIs over de-duplicated messages, kept as per-sensor streaming state."""
     root = scratch_dir(spark, "stream_live")
