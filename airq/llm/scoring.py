@@ -109,7 +109,9 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
     path = scratch_dir(spark, "block-words")
     rows.groupBy("block").applyInArrow(list_words, "block long, word binary, count long").write.parquet(path)
     listed = spark.read.schema("block long, word binary, count long").parquet(path)
-    vocabulary = listed.groupBy("word").agg(F.sum("count").alias("count"))
+    path = scratch_dir(spark, "vocabulary")  # read four times, so its words are shuffled once
+    listed.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(path)
+    vocabulary = spark.read.schema("word binary, count long").parquet(path)
     known = vocabulary.where("count > 0")
     trained, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     tree = grow_tree(known)
