@@ -3,6 +3,7 @@ lines add up, and filters reach the Parquet scan."""
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ def test_reports_do_not_depend_on_partitioning(spark, data_root):
     a = reports_from_readings(typed_readings(raw.repartition(3)), is_clean())
     b = reports_from_readings(typed_readings(raw.repartition(11, "time")), is_clean())
     for name in a:
-        assert _rows(a[name][0]) == _rows(b[name][0]), name
+        one, other = _rows(a[name][0]), _rows(b[name][0])
+        assert len(one) == len(other), name
+        # Sums of doubles differ in the last digits with the order of the rows.
+        for x, y in zip((v for r in one for v in r), (v for r in other for v in r)):
+            assert x == y or math.isclose(x, y, rel_tol=1e-12), name
 
 
 def test_accepted_plus_rejected_is_every_non_blank_line(spark, data_root):
