@@ -1,10 +1,12 @@
 """How likely a text is, by a byte model learned from the corpus.
 
-The corpus is cut into blocks of documents. Each block lists its distinct
-words, the lists are added up to the corpus's vocabulary, every word of it is
-scored once by the byte model, and each block gets the scores of its own words
-back. So no task holds more than one block with its words, and the model that
-goes to all tasks has a bounded number of contexts.
+The corpus is cut into blocks of documents. Each block lists its distinct words
+and its distinct byte codes: a byte with the six before it. Codes that share the
+nearest bytes of context make one branch of the context tree, and each branch is
+weighed and scored by itself. The few shortest contexts, which all branches
+share, are the only part of the model that goes to all tasks. Every block then
+gets back the counts of its own words and the scores of its own codes, so no
+context is left out and no task holds the whole model.
 """
 
 from __future__ import annotations
@@ -15,16 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.llm.common import fold, table
-from airq.llm.tree_weighting import DEPTH, ContextTree, coded_bytes
+from airq.llm.tree_weighting import DEPTH, ContextTree, added, byte_steps, coded_bytes, shorter, step_levels, weigh
 from airq.session import scratch_dir
 
 BLOCK_BYTES = 48 << 20
-#: A context is kept if it has seen at least this share of the corpus, so there are at most 2 ** 17 of each length.
-LEAST_SHARE = 2.0**-17
+#: Contexts of at least so many bytes are weighed in branches, by their nearest bytes.
+BRANCH = 3
+#: A group of branches for so many bytes of text.
+GROUP_BYTES = 4 << 20
+#: Texts are coded together up to about so many bytes.
+PIECE = 1 << 20
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
 PATIENCE = 3000
 END = b"\n"
@@ -35,49 +42,64 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def context_counts(vocabulary: DataFrame) -> DataFrame:
-    """How often each byte follows each context of six bytes, over all words times their ``count``."""
+def pieces(texts: Iterator[list[bytes]]) -> Iterator[list[list[bytes]]]:
+    """Texts, as words, in lists of about ``PIECE`` bytes."""
+    piece, size = [], 0
+    for words in texts:
+        piece.append(words)
+        size += sum(map(len, words)) + len(words)
+        if size >= PIECE:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, owner = coded_bytes(batch.column("word").to_pylist())
-            distinct, at = np.unique(codes, return_inverse=True)
-            seen = np.bincount(at, batch.column("count").to_numpy()[owner], len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(seen)], names=["code", "count"])
 
-    return vocabulary.mapInArrow(count, "code long, count long").groupBy("code").agg(F.sum("count").alias("count"))
+def code_counts(texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes of all texts and how often each comes."""
+    found = [np.unique(coded_bytes([w for t in piece for w in t])[0], return_counts=True) for piece in pieces(texts)]
+    if not found:
+        return np.empty(0, np.int64), np.empty(0)
+    return added(*map(np.concatenate, zip(*found)))
 
 
-def grow_tree(vocabulary: DataFrame) -> ContextTree:
-    """Weigh the context tree of all words. Contexts too rare to keep still count in those they extend."""
-    codes = context_counts(vocabulary).persist()
-    total = codes.agg(F.sum("count")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        kept = F.col("code").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        level = codes.groupBy(kept.alias("code")).agg(F.sum("count").alias("count"))
-        context = F.shiftright("code", 8)
-        often = level.groupBy(context.alias("context")).agg(F.sum("count").alias("all")).where(F.col("all") >= total * LEAST_SHARE)
-        rows = level.withColumn("context", context).join(often, "context").select("code", "count").orderBy("code").toArrow()
-        levels.append((rows.column("code").to_numpy(), rows.column("count").to_numpy()))
-    codes.unpersist()
-    return ContextTree.grow(levels)
+def branch_levels(codes: np.ndarray, counts: np.ndarray) -> list:
+    """The steps of whole branches, from contexts of ``BRANCH`` bytes to the longest."""
+    codes, counts = added(codes[counts > 0], counts[counts > 0])
+    return step_levels(byte_steps(codes, counts), DEPTH, BRANCH)
 
 
-def text_score(counts: Counter, scores: dict[bytes, float], patience: float = PATIENCE) -> float:
+def grow_top(branches: DataFrame) -> ContextTree:
+    """The tree's part above the branches: contexts of fewer than ``BRANCH`` bytes, whatever the corpus."""
+
+    def evidence(branch: pa.Table) -> pa.Table:
+        levels = branch_levels(branch.column("code").to_numpy(), branch.column("count").to_numpy())
+        steps, zeros, ones = levels[0]
+        columns = added(shorter(steps, BRANCH - 1), zeros, ones, weigh(levels, BRANCH)[1])
+        return pa.table(list(map(pa.array, columns)), names=["step", "zeros", "ones", "longer"])
+
+    parts = branches.groupBy("branch").applyInArrow(evidence, "step long, zeros double, ones double, longer double")
+    rows = parts.groupBy("step").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).orderBy("step").toArrow()
+    steps, zeros, ones, longer = (c.to_numpy() for c in rows.columns)
+    return ContextTree.join(step_levels((steps, zeros, ones), BRANCH - 1), longer)
+
+
+def text_score(words: list[bytes], scores: np.ndarray, patience: float = PATIENCE) -> float:
     """The log10 probability of a text whose own words count for what follows them.
 
-    A word that has come ``m`` times in ``n`` words is expected with
-    ``(m + patience * p) / (n + patience)``, ``p`` being the byte model's
-    probability. The order of the words makes no difference to the product.
+    A word that has come ``m`` times in the ``n`` words before it is expected
+    with ``(m + patience * p) / (n + patience)``, ``p`` being the byte model's
+    probability of the word at this place, in ``scores`` as log10.
     """
-    n, total = sum(counts.values()), 0.0
-    for word, often in counts.items():
-        total += scores[word] + math.log10(patience)
-        if often > 1:
-            start = patience * 10 ** scores[word]
-            total += (math.lgamma(start + often) - math.lgamma(start + 1)) / math.log(10)
-    return total - (math.lgamma(n + patience) - math.lgamma(patience)) / math.log(10)
+    seen: dict[bytes, int] = {}
+    before = np.empty(len(words))
+    for i, word in enumerate(words):
+        before[i] = often = seen.get(word, 0)
+        seen[word] = often + 1
+    again = before > 0
+    total = scores + math.log10(patience)
+    total[again] = np.log10(before[again] + patience * 10 ** scores[again])
+    return float((total - np.log10(np.arange(len(words)) + patience)).sum())
 
 
 def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -96,44 +118,70 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
         F.pmod(F.xxhash64(key, text), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
     )
 
-    def list_words(block: pa.Table) -> pa.Table:
+    def list_parts(block: pa.Table) -> pa.Table:
         here, trained = Counter(), Counter()
-        for t, known in zip(block.column("text"), block.column("learned")):
-            (trained if known.as_py() else here).update(words_of(t.as_py()))
+
+        def texts(wanted: bool, counter: Counter) -> Iterator[list[bytes]]:
+            for t, known in zip(block.column("text"), block.column("learned")):
+                if known.as_py() == wanted:
+                    words = words_of(t.as_py())
+                    counter.update(words)
+                    yield words
+
+        codes, counts = code_counts(texts(True, trained))
+        others, _ = code_counts(texts(False, here))
+        others = np.setdiff1d(others, codes, assume_unique=True)
         words = [*trained, *(w for w in here if w not in trained)]
+        n = len(codes) + len(others)
         return pa.table({
-            "block": pa.array(np.full(len(words), block.column("block")[0].as_py(), np.int64)),
-            "word": pa.array(words, pa.binary()), "count": pa.array([trained[w] for w in words], pa.int64()),
+            "block": pa.array(np.full(len(words) + n, block.column("block")[0].as_py(), np.int64)),
+            "word": pa.chunked_array([pa.array(words, pa.binary()), pa.nulls(n, pa.binary())]),
+            "code": pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(codes), pa.array(others)]),
+            "count": pa.array(np.concatenate([[trained[w] for w in words], counts, np.zeros(len(others))]).astype(np.int64)),
         })
 
-    path = scratch_dir(spark, "block-words")
-    rows.groupBy("block").applyInArrow(list_words, "block long, word binary, count long").write.parquet(path)
-    listed = spark.read.schema("block long, word binary, count long").parquet(path)
-    path = scratch_dir(spark, "vocabulary")  # read four times, so its words are shuffled once
-    listed.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(path)
-    vocabulary = spark.read.schema("word binary, count long").parquet(path)
-    known = vocabulary.where("count > 0")
-    trained, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    tree = grow_tree(known)
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                scores = tree.word_scores(batch.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["word", "total", "score"])
-
-    scored = vocabulary.mapInArrow(score_words, "word binary, total long, score double")
-    lists = listed.select("block", "word").join(scored, "word")
-
-    def score_block(block: pa.Table, words: pa.Table) -> pa.Table:
-        names = words.column("word").to_pylist()
-        scores = dict(zip(names, words.column("score").to_pylist()))
-        counts = dict(zip(names, words.column("total").to_pylist()))
+    layout = "block long, word binary, code long, count long"
+    path = scratch_dir(spark, "block-parts")
+    rows.groupBy("block").applyInArrow(list_parts, layout).write.option("compression", "zstd").parquet(path)
+    listed = spark.read.schema(layout).parquet(path)
+    words = listed.where("word is not null").select("block", "word", "count")
+    vocabulary = words.groupBy("word").agg(F.sum("count").alias("total"))
+    trained, distinct = vocabulary.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+
+    nearest = F.shiftright("code", 8).bitwiseAND((1 << 8 * BRANCH) - 1)
+    branch = F.pmod(F.xxhash64(nearest), F.lit(1 + size // GROUP_BYTES)).alias("branch")
+    branches = listed.where("code is not null").select("block", "code", "count", branch)
+    top = grow_top(branches.drop("block"))
+
+    def score_branch(branch: pa.Table) -> pa.Table:
+        codes = branch.column("code").to_numpy()
+        tree = ContextTree.join(branch_levels(codes, branch.column("count").to_numpy()), top=top)
+        distinct, at = np.unique(codes, return_inverse=True)
+        return pa.table([branch.column("block"), branch.column("code"), pa.array(tree.code_scores(distinct)[at])], names=["block", "code", "score"])
+
+    scored = branches.groupBy("branch").applyInArrow(score_branch, "block long, code long, score double")
+    counted = words.drop("count").join(vocabulary, "word").select("block", "word", "total")
+    lists = counted.unionByName(scored, allowMissingColumns=True)
+
+    def score_block(block: pa.Table, parts: pa.Table) -> pa.Table:
+        known = parts.filter(pc.is_valid(parts.column("word")))
+        counts = dict(zip(known.column("word").to_pylist(), known.column("total").to_pylist()))
+        coded = parts.filter(pc.is_valid(parts.column("code")))
+        codes, scores = coded.column("code").to_numpy(), coded.column("score").to_numpy()
+        order = np.argsort(codes)
+        codes, scores = codes[order], scores[order]
         out = []
-        for t in block.column("text"):
-            own = Counter(words_of(t.as_py()))
-            base = sum(n * math.log10((counts[w] + 1) / (trained + distinct + 1)) for w, n in own.items())
-            out.append((sum(own.values()), sum(n for w, n in own.items() if counts[w]), base, text_score(own, scores)))
+        for piece in pieces(words_of(t.as_py()) for t in block.column("text")):
+            here, at = np.unique(coded_bytes([w for t in piece for w in t])[0], return_inverse=True)
+            steps = scores[np.searchsorted(codes, here)][at]
+            ends = np.cumsum([len(w) + 1 for t in piece for w in t])
+            each = np.add.reduceat(steps, np.concatenate([[0], ends[:-1]]))
+            start = 0
+            for t in piece:
+                own = Counter(t)
+                base = sum(n * math.log10((counts[w] + 1) / (trained + distinct + 1)) for w, n in own.items())
+                out.append((len(t), sum(n for w, n in own.items() if counts[w]), base, text_score(t, each[start : start + len(t)])))
+                start += len(t)
         tokens, seen, bases, values = zip(*out) if out else ([], [], [], [])
         return pa.table([
             block.column("key"), pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()),

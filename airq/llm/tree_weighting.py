@@ -1,10 +1,9 @@
 """A byte model by context-tree weighting.
 
-Each byte of a word is coded as eight yes-or-no steps, and each step is
-foretold from the bytes before it in the word. Every context, from none to the
-longest, has its own Krichevsky-Trofimov estimate; the weighting mixes them
-along the path, each by how well trees that stop there have coded the corpus.
-Words are coded one by one, each closed by a space.
+Each byte is coded as eight yes-or-no steps, and each step is foretold from the
+bytes before it. Every context, from none to the longest, has its own
+Krichevsky-Trofimov estimate; the weighting mixes them along the path, each by
+how well trees that stop there have coded the corpus.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ import numpy as np
 
 DEPTH = 6
 HALF = np.log(0.5)
+#: Sorted steps, and how often 0 and 1 followed each.
+Steps = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -34,9 +35,9 @@ def estimator(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word, the six before it and itself as one number; and the word it belongs to.
+    """For every byte of every word or text, the six before it and itself as one number; and the one it belongs to.
 
-    Before a word's start the context holds zeros, which no word has.
+    Each is closed by a space. Before its start the context holds zeros.
     """
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     text = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
@@ -50,75 +51,93 @@ def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, owner
 
 
-def byte_steps(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def byte_steps(codes: np.ndarray, counts: np.ndarray) -> Steps:
     """The steps in all contexts: context and steps so far as one number, and how often 0 and 1 followed."""
     context, byte = codes >> 8 << 8, codes & 255
     nodes = np.concatenate([context | 1 << s | byte >> 8 - s for s in range(8)])
     bits = np.concatenate([byte >> 7 - s & 1 for s in range(8)])
-    keys, at = np.unique(nodes, return_inverse=True)
     weight = np.tile(counts.astype(float), 8)
-    return keys, np.bincount(at, weight * (1 - bits), len(keys)), np.bincount(at, weight * bits, len(keys))
+    return added(nodes, weight * (1 - bits), weight * bits)
 
 
 def shorter(codes: np.ndarray, depth: int) -> np.ndarray:
-    """The same codes with only the nearest ``depth`` bytes of context."""
+    """The same codes, or steps, with only the nearest ``depth`` bytes of context."""
     return codes & (1 << 8 * (depth + 1)) - 1
 
 
+def added(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, sorted, and the sum of each one's values."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, *(np.bincount(at, v, len(distinct)) for v in values)
+
+
+def step_levels(steps: Steps, deepest: int, first: int = 0) -> list[Steps]:
+    """The steps in contexts of each length from ``first`` to ``deepest``, added up from those of the longest."""
+    levels = [steps]
+    for depth in reversed(range(first, deepest)):
+        keys, zeros, ones = levels[-1]
+        levels.append(added(shorter(keys, depth), zeros, ones))
+    return levels[::-1]
+
+
+def weigh(levels: list[Steps], first: int = 0, longer: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """How much each context's own estimate weighs against longer ones, and the evidence of the shortest contexts.
+
+    ``levels`` start with contexts of ``first`` bytes. ``longer`` is the
+    evidence of contexts longer than the last level's, added up for each step.
+    """
+    stops = []
+    for d in reversed(range(len(levels))):
+        keys, zeros, ones = levels[d]
+        total = own = estimator(zeros, ones)
+        if longer is not None:
+            total = np.logaddexp(HALF + own, HALF + longer)
+        stops.append(np.ones(len(keys)) if longer is None else np.exp(HALF + own - total))
+        if d:
+            parents = np.searchsorted(levels[d - 1][0], shorter(keys, first + d - 1))
+            longer = np.bincount(parents, total, len(levels[d - 1][0]))
+    return stops[::-1], total
+
+
 @dataclass
 class ContextTree:
-    """For each depth, the sorted steps and the mixed probability of a 1 when no longer context is known."""
+    """For each depth, the sorted steps and the mixed probability of a 1 when no longer context is known.
+
+    ``mixed`` and ``left`` belong to the deepest steps: what the estimates up
+    to there add to the probability, and the weight left for longer contexts.
+    """
 
     keys: list[np.ndarray]
     chance: list[np.ndarray]
+    mixed: np.ndarray
+    left: np.ndarray
 
     @classmethod
     def grow(cls, tables: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """Weigh the tree whose contexts of each length, from 0 on, are in ``tables`` as codes and counts.
-
-        Contexts may be missing from a table. What they have seen is the rest
-        of their parent's counts and gets an estimate of its own there.
-        """
-        levels = [byte_steps(*t) for t in tables]
-        parents = [np.searchsorted(levels[d - 1][0], shorter(levels[d][0], d - 1)) if d else None for d in range(len(levels))]
-        below: np.ndarray | None = None
-        stops, rests = [], []
-        for d in reversed(range(len(levels))):
-            keys, zeros, ones = levels[d]
-            own = estimator(zeros, ones)
-            if below is None:
-                stop, total, rest = np.ones(len(keys)), own, np.full(len(keys), 0.5)
-            else:
-                up = parents[d + 1]
-                rest0 = np.maximum(zeros - np.bincount(up, levels[d + 1][1], len(keys)), 0)
-                rest1 = np.maximum(ones - np.bincount(up, levels[d + 1][2], len(keys)), 0)
-                longer = np.bincount(up, below, len(keys)) + estimator(rest0, rest1)
-                total = np.logaddexp(HALF + own, HALF + longer)
-                stop = np.exp(HALF + own - total)
-                unseen = rest0 + rest1 == 0  # then nothing speaks against the estimate here
-                rest = np.where(unseen, (ones + 0.5) / (zeros + ones + 1), (rest1 + 0.5) / (rest0 + rest1 + 1))
-            below = total
-            stops.append(stop)
-            rests.append(rest)
-        stops.reverse()
-        rests.reverse()
-        chance, mixed, left = [], np.zeros(1), np.ones(1)
-        for d, (keys, zeros, ones) in enumerate(levels):
-            before, share = (mixed[parents[d]], left[parents[d]]) if d else (np.zeros(len(keys)), np.ones(len(keys)))
-            mixed = before + share * stops[d] * (ones + 0.5) / (zeros + ones + 1)
-            left = share * (1 - stops[d])
-            chance.append(mixed + left * rests[d])
-        return cls([level[0] for level in levels], chance)
+        """Weigh the tree whose contexts of each length, from 0 on, are in ``tables`` as codes and counts."""
+        return cls.join([byte_steps(*t) for t in tables])
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability of each word and the space that ends it."""
-        codes, owner = coded_bytes(words)
-        distinct, at = np.unique(codes, return_inverse=True)
-        total = np.zeros(len(distinct))
+    @classmethod
+    def join(cls, levels: list[Steps], longer: np.ndarray | None = None, top: ContextTree | None = None) -> ContextTree:
+        """Weigh ``levels``, which go on where ``top`` ends; ``longer`` is the evidence of contexts below them."""
+        first = len(top.keys) if top else 0
+        keys, chance = (list(top.keys), list(top.chance)) if top else ([], [])
+        mixed, left = (top.mixed, top.left) if top else (np.zeros(1), np.ones(1))
+        for depth, ((steps, zeros, ones), stop) in enumerate(zip(levels, weigh(levels, first, longer)[0]), first):
+            up = np.searchsorted(keys[-1], shorter(steps, depth - 1)) if depth else np.zeros(len(steps), int)
+            own = (ones + 0.5) / (zeros + ones + 1)
+            mixed, left = mixed[up] + left[up] * stop * own, left[up] * (1 - stop)
+            keys.append(steps)
+            chance.append(mixed + left * own)
+        return cls(keys, chance, mixed, left)
+
+    def code_scores(self, codes: np.ndarray) -> np.ndarray:
+        """The log10 probability of each code's byte after its context."""
+        total = np.zeros(len(codes))
         for s in range(8):
-            byte = distinct & 255
-            nodes, bits = distinct >> 8 << 8 | 1 << s | byte >> 8 - s, byte >> 7 - s & 1
-            ones, open_ = np.full(len(distinct), 0.5), np.arange(len(distinct))
+            byte = codes & 255
+            nodes, bits = codes >> 8 << 8 | 1 << s | byte >> 8 - s, byte >> 7 - s & 1
+            ones, open_ = np.full(len(codes), 0.5), np.arange(len(codes))
             for d in reversed(range(len(self.keys))):
                 keys = self.keys[d]
                 wanted = shorter(nodes[open_], d)
@@ -127,4 +146,10 @@ class ContextTree:
                 ones[open_[hit]] = self.chance[d][found[hit]]
                 open_ = open_[~hit]
             total += np.log10(np.where(bits == 1, ones, 1 - ones))
-        return np.bincount(owner, total[at], len(words))
+        return total
+
+    def word_scores(self, words: list[bytes]) -> np.ndarray:
+        """The log10 probability of each word, taken as a text of its own, and the space that ends it."""
+        codes, owner = coded_bytes(words)
+        distinct, at = np.unique(codes, return_inverse=True)
+        return np.bincount(owner, self.code_scores(distinct)[at], len(words))

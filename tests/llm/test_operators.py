@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 pytest.importorskip("airq.llm.common")
 
@@ -139,6 +140,13 @@ def test_tree_probabilities_add_up_to_one():
     assert 0 < sum(first) < 1 and all(((c > 0) & (c < 1)).all() for c in tree.chance)
 
 
+def test_likelihood_keeps_rare_contexts(spark):
+    texts = [" ".join(prose(i, 3000) for i in range(20)) + " zyxwvq", "zyxwvq", "qvwxyz"]
+    assert len(texts[0]) > 1 << 17
+    got = {r.doc_id: r.score for r in scoring.score_likelihood(rows(spark, texts), F.col("doc_id") == 0).collect()}
+    assert got[1] > got[2] + 3
+
+
 def test_leaks_need_four_fifths_of_the_shingles(spark):
     item = prose(9, 30)
     words = item.split()
