@@ -57,7 +57,7 @@ def pieces(texts: Iterator[list[bytes]]) -> Iterator[list[list[bytes]]]:
 
 def code_counts(texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes of all texts and how often each comes."""
-    found = [np.unique(coded_bytes([w for t in piece for w in t])[0], return_counts=True) for piece in pieces(texts)]
+    found = [np.unique(coded_bytes([b" ".join(t) for t in piece])[0], return_counts=True) for piece in pieces(texts)]
     if not found:
         return np.empty(0, np.int64), np.empty(0)
     return added(*map(np.concatenate, zip(*found)))
@@ -172,7 +172,7 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
         codes, scores = codes[order], scores[order]
         out = []
         for piece in pieces(words_of(t.as_py()) for t in block.column("text")):
-            here, at = np.unique(coded_bytes([w for t in piece for w in t])[0], return_inverse=True)
+            here, at = np.unique(coded_bytes([b" ".join(t) for t in piece])[0], return_inverse=True)
             steps = scores[np.searchsorted(codes, here)][at]
             ends = np.cumsum([len(w) + 1 for t in piece for w in t])
             each = np.add.reduceat(steps, np.concatenate([[0], ends[:-1]]))

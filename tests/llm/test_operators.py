@@ -147,6 +147,19 @@ def test_likelihood_keeps_rare_contexts(spark):
     assert got[1] > got[2] + 3
 
 
+def test_likelihood_depends_on_word_order(spark):
+    from airq.llm.tree_weighting import DEPTH, ContextTree, coded_bytes, shorter
+
+    texts = ["one two three four " * 50, "one two three four", "two one four three"]
+    got = {r.doc_id: r.score for r in scoring.score_likelihood(rows(spark, texts), F.col("doc_id") == 0).collect()}
+    assert got[1] > got[2] + 1
+    # Branches weighed apart give what the whole tree gives; the first row comes twice.
+    codes, _ = coded_bytes([b" ".join(scoring.words_of(texts[0]))] * 2)
+    tree = ContextTree.grow([np.unique(shorter(codes, d), return_counts=True) for d in range(DEPTH + 1)])
+    for i in (1, 2):
+        assert math.isclose(got[i], tree.word_scores([b" ".join(scoring.words_of(texts[i]))])[0] + sum(math.log10(3000 / (3000 + n)) for n in range(5)), rel_tol=1e-9)
+
+
 def test_leaks_need_four_fifths_of_the_shingles(spark):
     item = prose(9, 30)
     words = item.split()
