@@ -40,19 +40,22 @@ def word_runs(text: bytes, overlap: int, piece: int = PIECE) -> Iterator[list[by
         start, carried = end, words[-overlap:] if overlap else []
 
 
+def bit_counts(shingles: list[bytes], seed: int) -> np.ndarray:
+    """How many of the shingles' hashes have each bit."""
+    hashes = np.fromiter((xxhash.xxh64_intdigest(s, seed) for s in shingles), np.uint64)
+    return np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+
+
 def fingerprint(text: str, shingle: int = 3, seed: int = 42) -> int:
     """The SimHash of a text: each bit as more than half of its shingles' hashes have it."""
     ones, total = np.zeros(BITS, np.int64), 0
-    lowered = text.encode().lower()
-    short = lowered[: PIECE].split(None, shingle)
-    if len(short) < shingle or len(short) == shingle and len(lowered) <= PIECE:
-        runs = [[b" ".join(lowered.split())]] if short else []
-    else:
-        runs = (map(b" ".join, zip(*(run[i:] for i in range(shingle)))) for run in word_runs(lowered, shingle - 1))
-    for run in runs:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(s, seed) for s in run), np.uint64)
-        ones += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
-        total += len(hashes)
+    few: list[bytes] = []  # the last words of a text that had no whole shingle so far
+    for words in word_runs(text.encode().lower(), shingle - 1):
+        run = [b" ".join(s) for s in zip(*(words[i:] for i in range(shingle)))]
+        few = [] if total or run else words
+        ones, total = ones + bit_counts(run, seed), total + len(run)
+    if few:
+        ones, total = bit_counts([b" ".join(few)], seed), 1
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 

@@ -86,6 +86,17 @@ def test_near_duplicates_with_odd_rows(spark):
     assert got[3].fingerprint == "0" * 16 and got[4].component_id == 3
 
 
+def test_fingerprints_of_texts_that_start_with_a_long_stretch():
+    for start in (" " * (simhash.PIECE + 9), "x" * (simhash.PIECE + 9), "a " + "x" * (simhash.PIECE + 9)):
+        text = f"{start} {prose(1, 200)}"
+        words = text.split()
+        hashes = [simhash.xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(len(words) - 2)]
+        plain = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % (1 << 64) == plain
+    spread = "one" + " " * (simhash.PIECE + 9) + "two"
+    assert simhash.fingerprint(spread) == simhash.fingerprint("one two") != simhash.fingerprint(" ") == 0
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (60, 5))
