@@ -1,13 +1,14 @@
 """Licence statements in documents, by family.
 
-Each paragraph (a line of the text) is judged by its words and word pairs with
-multinomial logistic regression. One of the classes is "unknown", learned from
-paragraphs of the corpus, and the scores are made less sure until they are right
-as often as they say. A family is only reported if the paragraph also shares
-enough word pairs with one of that family's statements.
-
-The model has weights for the words of the statements alone, so nearly all
-words of a corpus drop out in the first join. The scan is DataFrame expressions.
+A paragraph (a line of the text) is searched for stretches that share enough word
+pairs with a family's statement, wherever they stand in it. Each stretch is judged
+by its words and word pairs with multinomial logistic regression. One of the
+classes is "unknown", learned from paragraphs of the corpus, and the scores are
+made less sure until they are right as often as they say. A family is only
+reported if the regression names it too.
+
+Paragraphs without any telling word pair of the statements drop out first. The
+scan is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ STATEMENTS = {
 }
 #: Corpus paragraphs that the class "unknown" is learned from, at most: one for each of so many hash buckets.
 SAMPLE = 2000
-#: The share of word pairs, of the paragraph's and the statement's together, that must agree.
+#: The share of word pairs, of the stretch's and the statement's together, that must agree.
 ALIKE = 0.5
 SPLIT = r"[^\p{L}]+"
 
@@ -108,18 +109,66 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def pair_hashes(words: Column) -> Column:
+    """The hashes of all pairs of neighbouring words."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+
+
 def term_hashes(words: Column) -> Column:
-    """The hashes of a paragraph's distinct words and pairs."""
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(F.concat(F.transform(words, lambda w: F.xxhash64(w)), pairs))
+    """The hashes of a stretch's distinct words and pairs."""
+    return F.array_distinct(F.concat(F.transform(words, lambda w: F.xxhash64(w)), pair_hashes(words)))
+
+
+def stated_pairs(statement: str) -> list[str]:
+    """The distinct pairs of neighbouring words in a statement."""
+    return sorted({t for t in terms(statement) if " " in t})
+
+
+def telling_pairs() -> str:
+    """A pattern that every text with a stretch alike to some statement matches.
+
+    Such a stretch has at least half of the statement's pairs, so it has one of
+    any choice of more than half. The longest are chosen, as they are rare.
+    """
+    chosen: dict[str, set[str]] = {}
+    for statement in (s for statements in STATEMENTS.values() for s in statements):
+        pairs = sorted(stated_pairs(statement), key=len, reverse=True)
+        for a, b in (p.split(" ") for p in pairs[: len(pairs) // 2 + 1]):
+            chosen.setdefault(a, set()).add(b)
+    either = "|".join(f"{a}{SPLIT}(?:{'|'.join(sorted(chosen[a]))})" for a in sorted(chosen))
+    return rf"(?<!\p{{L}})(?:{either})(?!\p{{L}})"
+
+
+def alike_stretches(pairs: Column, stated: Column) -> Column:
+    """Where a text is ``alike`` enough to a statement: the best stretch from each pair that the statement has too.
+
+    ``at`` and ``length`` count pairs. A stretch of more than twice the
+    statement's pairs can't be alike enough.
+    """
+    most = F.size(stated) * 2
+    hits = F.filter(F.transform(pairs, lambda h, i: F.struct(i.alias("at"), h.alias("pair"))), lambda x: F.array_contains(stated, x["pair"]))
+
+    def best_from(first: Column, i: Column, hits: Column) -> Column:
+        near = F.filter(F.slice(hits, i + 1, most), lambda x: x["at"] < first["at"] + most)
+
+        def until(last: Column, j: Column) -> Column:
+            common = F.size(F.array_distinct(F.transform(F.slice(near, 1, j + 1), lambda x: x["pair"])))
+            length = last["at"] - first["at"] + 1
+            return F.struct((common / (length + F.size(stated) - common)).alias("alike"), first["at"].alias("at"), length.alias("length"))
+
+        return F.array_max(F.transform(near, until))
+
+    return F.filter(F.transform(hits, lambda first, i: best_from(first, i, hits)), lambda x: x["alike"] >= ALIKE)
 
 
 def licence_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``paragraph`` (from 0), ``family``, ``probability`` and ``alike`` of every paragraph that states a licence.
+    """``paragraph`` (from 0), ``family``, ``probability`` and ``alike`` of every licence stated in a paragraph.
 
-    Null keys and texts, and texts without words, give no rows; repeated
-    paragraphs and documents give one each. The tables that are broadcast hold
-    the terms of the built-in statements, whatever the corpus.
+    A statement may stand anywhere in its paragraph, and a paragraph that
+    states several families gives a row for each. Null keys and texts, and
+    texts without words, give no rows; repeated paragraphs and documents give
+    one each. The tables that are broadcast hold the terms of the built-in
+    statements, whatever the corpus.
     """
     spark = docs.sparkSession
     docs = docs.where(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -130,35 +179,34 @@ def licence_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text")
     weights, constant, classes = fit_families(unknown)
     model = spark.createDataFrame([(*(t.split(" ") + [None])[:2], w.tolist()) for t, w in weights.items()], "a string, b string, weights array<double>")
     hashed = F.when(F.col("b").isNull(), F.xxhash64("a")).otherwise(F.xxhash64("a", "b")).alias("term")
-    model = model.select(hashed, "weights", F.col("b").isNotNull().alias("pair"))
+    model = model.select(hashed, "weights")
 
+    statements = spark.createDataFrame(
+        [(f, [t.split(" ") for t in stated_pairs(s)]) for f, ss in STATEMENTS.items() for s in ss], "family string, stated array<array<string>>"
+    ).select("family", F.transform("stated", lambda p: F.xxhash64(p[0], p[1])).alias("stated"))
     words = F.filter(F.split(F.lower(F.col("line")), SPLIT), lambda w: w != "")
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), "key", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "line"))
+    lines = docs.select(F.monotonically_increasing_id().alias("row"), "key", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    stretches = (
+        lines.where(F.lower("line").rlike(telling_pairs()))
+        .select("row", "key", "paragraph", words.alias("words"))
+        .withColumn("pairs", pair_hashes(F.col("words")))
+        .crossJoin(F.broadcast(statements))
+        .select("row", "key", "paragraph", "family", "words", "stated", F.explode(alike_stretches(F.col("pairs"), F.col("stated"))).alias("found"))
+        .select("row", "key", "paragraph", "family", "found", F.slice("words", F.col("found.at") + 1, F.col("found.length") + 1).alias("words"))
+    )
     found = (
-        lines.select("row", "key", "paragraph", words.alias("words"))
-        .select("row", "key", "paragraph", F.size("words").alias("length"), F.explode_outer(term_hashes(F.col("words"))).alias("term"))
+        stretches.select("row", "key", "paragraph", "family", "found", F.explode(term_hashes(F.col("words"))).alias("term"))
         .join(F.broadcast(model), "term")
-        .groupBy("row", "key", "paragraph", "length")
-        .agg(
-            *(F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(len(classes))),
-            F.collect_set(F.when(F.col("pair"), F.col("term"))).alias("pairs"),
-        )
+        .groupBy("row", "key", "paragraph", "family", "found")
+        .agg(*(F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(len(classes))))
     )
     odds = F.array(*(F.exp(F.least(F.col(f"w{i}") + float(constant[i]), F.lit(500.0))) for i in range(len(classes))))
-    judged = found.withColumn("odds", odds).withColumn("best", F.array_position("odds", F.array_max("odds")).cast("int")).where("best > 1")
-    judged = judged.withColumn("family", F.element_at(F.array(*map(F.lit, classes)), F.col("best"))).withColumn(
+    judged = found.withColumn("odds", odds).withColumn("best", F.array_position("odds", F.array_max("odds")).cast("int"))
+    judged = judged.where(F.col("family") == F.element_at(F.array(*map(F.lit, classes)), F.col("best"))).withColumn(
         "probability", F.array_max("odds") / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
     )
-    statements = spark.createDataFrame(
-        [(f, [t.split(" ") for t in sorted(set(terms(s))) if " " in t]) for f, ss in STATEMENTS.items() for s in ss], "family string, stated array<array<string>>"
-    ).select("family", F.transform("stated", lambda p: F.xxhash64(p[0], p[1])).alias("stated"))
-    common = F.size(F.array_intersect("pairs", "stated"))
-    alike = common / F.greatest(F.col("length") - 1 + F.size("stated") - common, F.lit(1))
-    return (
-        judged.join(F.broadcast(statements), "family")
-        .groupBy("row", F.col("key").alias(key), "paragraph", "family", "probability").agg(F.max(alike).alias("alike"))
-        .where(F.col("alike") >= ALIKE).drop("row")
-    )
+    best = F.max(F.struct("found.alike", "probability")).alias("best")
+    return judged.groupBy("row", F.col("key").alias(key), "paragraph", "family").agg(best).select(key, "paragraph", "family", "best.probability", "best.alike")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

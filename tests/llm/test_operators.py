@@ -186,6 +186,17 @@ def test_licences_are_named_by_family(spark):
     assert got == {(0, 1, "mit"), (2, 0, "apache")}
 
 
+def test_licences_are_found_within_longer_paragraphs(spark):
+    # Made-up notices.
+    texts = [
+        "This project was written by Jane Doe and is released under the MIT License.",
+        f"{prose(1, 400)} released under the terms of the MIT License. {prose(2, 400)} Licensed under the Apache License, Version 2.0. {prose(3)}",
+        f"{prose(4, 400)} The license of the public was free. {prose(5, 400)}",
+    ]
+    got = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_paragraphs(rows(spark, texts)).collect()}
+    assert got == {(0, 0, "mit"), (1, 0, "mit"), (1, 0, "apache")}
+
+
 def test_main_text_of_pages():
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
