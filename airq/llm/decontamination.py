@@ -3,9 +3,8 @@
 A passage counts when a stretch of the document, as long as the benchmark item,
 shares at least four fifths of their word shingles, repeats included. Such a
 stretch has shingles of the item in it, so stretches are only cut out where one
-lines up. Each gets a SimHash fingerprint; fingerprints are split into one
-more block than bits may differ, so any two within the radius agree in some
-block and meet there. What meets is compared shingle by shingle.
+lines up. Each is compared with the items that it lines up with, shingle by
+shingle, so no passage that is similar enough is missed there.
 
 All of it is DataFrame expressions.
 """
@@ -19,9 +18,6 @@ from airq.llm.common import lookup, table
 
 SHINGLE = 5
 SIMILAR = 0.8
-#: Fingerprints of stretches just similar enough differ in about 10 of 64 bits.
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
 
 
 def shingle_hashes(text: Column, width: int) -> Column:
@@ -39,46 +35,20 @@ def with_shingles(df: DataFrame, text: str, width: int) -> DataFrame:
     return df.withColumn("words", words).withColumn("hashes", hashes).drop(text)
 
 
-def simhash(hashes: Column) -> Column:
-    """The fingerprint of an array of hashes: each bit as more than half of them have it."""
-    def bit(b: Column) -> Column:
-        ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b).cast("int"))
-        return F.when(ones * 2 > F.size(hashes), F.lit("1")).otherwise(F.lit("0"))
-
-    bits = F.transform(F.sequence(F.lit(63), F.lit(0), F.lit(-1)), bit)
-    return F.conv(F.array_join(bits, ""), 2, -10).cast("long")
-
-
-def blocks(mark: Column) -> Column:
-    """The fingerprint's blocks, each with its place."""
-    parts = [
-        F.struct(F.lit(i).alias("place"), F.shiftrightunsigned(mark, i * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1).alias("bits"))
-        for i in range(RADIUS + 1)
-    ]
-    return F.explode(F.array(*parts)).alias("block")
-
-
 def leaks_of_width(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """Leaks of the given ``items`` (``item_id``, ``hashes``), whose shingles have ``width`` words."""
     items = items.withColumn("length", F.size("hashes"))
-    anchors = lookup(items.select(F.posexplode("hashes").alias("item_at", "hash"), "length").distinct())
+    anchors = lookup(items.select("item_id", F.posexplode("hashes").alias("item_at", "hash"), "length").distinct())
     # The outer form, as Spark would repeat the hashing in a filter before the plain one.
-    found = (
+    stretches = (
         with_shingles(docs, "text", width)
         .select("doc_id", "hashes", F.posexplode_outer("hashes").alias("at", "hash"))
         .join(anchors, "hash")
         .withColumn("start", F.greatest(F.lit(0), F.least(F.col("at") - F.col("item_at"), F.size("hashes") - F.col("length"))))
-        .select("doc_id", "start", "length", F.slice("hashes", F.col("start") + 1, F.col("length")).alias("stretch"))
-        .dropDuplicates(["doc_id", "start", "length"])
-    )
-    stretches = found.withColumn("mark", simhash(F.col("stretch")))
-    known = items.select("item_id", "length", F.col("hashes").alias("item"), simhash(F.col("hashes")).alias("item_mark"))
-    near = (
-        stretches.select("*", blocks(F.col("mark")))
-        .join(lookup(known.select("*", blocks(F.col("item_mark"))), 200_000), ["length", "block"])
-        .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
-        .dropDuplicates(["doc_id", "start", "item_id"])
+        .select("doc_id", "start", "item_id", "length", F.slice("hashes", F.col("start") + 1, F.col("length")).alias("stretch"))
+        .dropDuplicates(["doc_id", "start", "item_id", "length"])
     )
+    near = stretches.join(lookup(items.select("item_id", "length", F.col("hashes").alias("item")), 200_000), ["item_id", "length"])
     times = lambda array, h: F.size(F.filter(array, lambda x: x == h))
     shared = F.aggregate(
         F.array_distinct("item"), F.lit(0), lambda n, h: n + F.least(times("item", h), times("stretch", h))

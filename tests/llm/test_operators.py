@@ -180,6 +180,18 @@ def test_leaks_need_four_fifths_of_the_shingles(spark):
     assert got == [(0, 7, 60), (3, 8, 0)]
 
 
+def test_no_edited_passage_at_the_limit_is_missed(spark):
+    # 45 shingles of five words, of which a changed word in the middle takes five: 40 of 50 agree.
+    items = [(i, prose(100 + i, 49)) for i in range(300)]
+    texts = []
+    for _, item in items:
+        words = item.split()
+        words[20] = "changed"
+        texts.append(f"{prose(1, 9)} {' '.join(words)} {prose(2, 9)}")
+    leaks = decontamination.benchmark_leaks(rows(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(i, i) for i in range(300)}
+
+
 def test_licences_are_named_by_family(spark):
     texts = [prose(1) + "\nReleased under the MIT License.", "The license of the public was free.", "Licensed under the Apache License, Version 2.0."]
     got = {(r.doc_id, r.paragraph, r.family) for r in licences.licence_paragraphs(rows(spark, texts)).collect()}
