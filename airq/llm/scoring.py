@@ -32,6 +32,8 @@ BRANCH = 3
 GROUP_BYTES = 4 << 20
 #: Texts are coded together up to about so many bytes.
 PIECE = 1 << 20
+#: Codes of so many entries wait before they are added up.
+PENDING = 1 << 21
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
 PATIENCE = 3000
 END = b"\n"
@@ -57,10 +59,13 @@ def pieces(texts: Iterator[list[bytes]]) -> Iterator[list[list[bytes]]]:
 
 def code_counts(texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct codes of all texts and how often each comes."""
-    found = [np.unique(coded_bytes([b" ".join(t) for t in piece])[0], return_counts=True) for piece in pieces(texts)]
-    if not found:
-        return np.empty(0, np.int64), np.empty(0)
-    return added(*map(np.concatenate, zip(*found)))
+    codes, counts, waiting = np.empty(0, np.int64), np.empty(0), []
+    for piece in pieces(texts):
+        waiting.append(np.unique(coded_bytes([b" ".join(t) for t in piece])[0], return_counts=True))
+        if sum(len(w[0]) for w in waiting) >= PENDING:
+            codes, counts = added(*map(np.concatenate, zip((codes, counts), *waiting)))
+            waiting = []
+    return added(*map(np.concatenate, zip((codes, counts), *waiting)))
 
 
 def branch_levels(codes: np.ndarray, counts: np.ndarray) -> list:
