@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,3 +58,16 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
 def texts_of(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """A text column as Python strings, null as the empty text."""
     return [t or "" for t in batch.column(name).to_pylist()]
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """All rows of some batches, as tuples of Python values."""
+    for batch in batches:
+        for part in slices([batch]):
+            yield from zip(*(column.to_pylist() for column in part.columns))
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema, most: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Tuples as batches of at most ``most`` rows."""
+    while chunk := list(islice(rows, most)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*chunk), schema)], schema=schema)
