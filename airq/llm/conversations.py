@@ -10,7 +10,7 @@ task has to hold a whole conversation's texts.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
@@ -37,7 +37,8 @@ TAILS = {"-": "", "s": "II", "u": "I", "a": ""}
 LEGAL = {"su", "ua", "au"}
 ROLES = {"u": "user", "a": "assistant"}
 
-STRETCHES = "place long, codes string, initials string, blank long, duplicate long, truncated long, first_turn long, last_turn long, turns long, roles array<string>, texts array<string>"
+WAY = ("before", "after", "cost", "edits")
+STRETCHES = "place long, ways array<struct<before string, after string, cost int, edits string>>, initials string, blank long, duplicate long, truncated long, first_turn long, last_turn long, turns long, roles array<string>, texts array<string>"
 PIECES = "place long, state string, edits string, gaps long, blank long, duplicate long, truncated long, illegal long, cost long, audit string"
 
 
@@ -83,20 +84,25 @@ def cheapest_edits(codes: str, start: str, end: str) -> tuple[int, str] | None:
     return None
 
 
-def chained(stretches: list[str]) -> tuple[int, list[tuple[str, str]]]:
-    """The cheapest edits of a conversation given as stretches of codes: their cost, and each stretch's state and edits.
+def ways_through(codes: str, starts: Iterable[str] = tuple(FOLLOWS)) -> list[tuple[str, str, int, str]]:
+    """Start, end, cost and edits of the cheapest way through a stretch between every two states."""
+    return [(a, b, *way) for a in starts for b in FOLLOWS if (way := cheapest_edits(codes, a, b))]
+
+
+def chained(stretches: list[list[tuple[str, str, int, str]]]) -> tuple[int, list[tuple[str, str]]]:
+    """The cheapest edits of a conversation from the ways through its stretches: their cost, and each stretch's state and edits.
 
     Equally cheap chains are compared by rank. Two different edit sequences
     of the same turns never start with one another, so the ranks of what came before decide.
     """
     reached, steps = {"-": (0, 0)}, []
-    for codes in stretches:
+    for ways in stretches:
         found = {}
-        for before, (cost, rank) in reached.items():
-            for after in FOLLOWS:
-                if way := cheapest_edits(codes, before, after):
-                    option = (cost + way[0], rank, way[1], before)
-                    found[after] = min(found.get(after, option), option)
+        for before, after, more, edits in ways:
+            if before in reached:
+                cost, rank = reached[before]
+                option = (cost + more, rank, edits, before)
+                found[after] = min(found.get(after, option), option)
         ranks = {pair: i for i, pair in enumerate(sorted({o[1:3] for o in found.values()}))}
         reached = {state: (o[0], ranks[o[1:3]]) for state, o in found.items()}
         steps.append({state: (o[3], o[2]) for state, o in found.items()})
@@ -111,7 +117,7 @@ def chained(stretches: list[str]) -> tuple[int, list[tuple[str, str]]]:
 
 def stretches_of(rows: Iterator[tuple], first_place: int) -> Iterator[tuple]:
     """Stretches of turns, with each turn's fault, from ordered (conversation, turn, role, text, repeats) rows."""
-    last = None
+    last, starts = None, tuple(FOLLOWS)  # the first conversation may have begun in an earlier partition
     for conversation, group in groupby(rows, key=itemgetter(0)):
         while chunk := list(islice(group, STRETCH)):
             codes, faults = "", dict(blank=0, duplicate=0, truncated=0)
@@ -125,17 +131,18 @@ def stretches_of(rows: Iterator[tuple], first_place: int) -> Iterator[tuple]:
                 last = row[:4]
             turns = [r[1] for r in chunk if r[1] is not None]
             yield (
-                conversation, first_place, codes, "".join(r[2][:1] or " " for r in chunk), *faults.values(),
+                conversation, first_place, [dict(zip(WAY, w)) for w in ways_through(codes, starts)], "".join(r[2][:1] or " " for r in chunk), *faults.values(),
                 turns[0] if turns else None, turns[-1] if turns else None, len(set(turns)), [r[2] for r in chunk], [r[3] for r in chunk],
             )
-            first_place += 1
+            first_place, starts = first_place + 1, tuple(FOLLOWS)
+        starts = ("-",)
 
 
 def reports_of(stretches: Iterator[dict]) -> Iterator[dict]:
     """The edits of each stretch, with the whole conversation's report beside the last one."""
     for _, group in groupby(stretches, key=itemgetter("conversation")):
         group = list(group)
-        cost, chain = chained([s["codes"] for s in group])
+        cost, chain = chained([[tuple(w.values()) for w in s["ways"]] for s in group])
         for stretch, (state, edits) in zip(group, chain):
             yield {"conversation": stretch["conversation"], "place": stretch["place"], "state": state, "edits": edits}
         initials = "".join(s["initials"] for s in group)
