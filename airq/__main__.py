@@ -13,7 +13,7 @@ from airq.streaming.ingest import kafka_stream, message_stream, run_fanout
 
 
 def arguments() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="airq", description="Air-quality jobs on Spark. Output folders must not exist yet.")
+    parser = argparse.ArgumentParser(prog="airq", description="Air-quality jobs on Spark. Reports and indicators replace earlier ones; other output folders must not exist yet.")
     parser.add_argument("--master", help="Spark master, if spark-submit doesn't set it")
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, says in (

@@ -100,6 +100,12 @@ def parse_event_ts(c: ColumnLike, null_words: tuple[str, ...] = NULL_WORDS) -> C
     )
 
 
+def start_of_hour(ts: Column) -> Column:
+    """The full hour of a wall-clock time; truncating would go through the session's time zone."""
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
+
+
 _US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 

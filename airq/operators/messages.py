@@ -52,10 +52,11 @@ def _json_number(value: Column, text: Column, field: str) -> Column:
     return F.when(quoted, F.lit(None).cast("double")).otherwise(finite_or_null(value))
 
 
-def to_lake_events(decoded: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
-    """Default the sensor (null or empty becomes ``unknown_sensor``) and add the exceedance flag."""
+def to_lake_events(decoded: DataFrame, threshold: float = PM25_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Default the sensor (null or empty becomes ``unknown_sensor``) and add the exceedance flag; ``keep`` names columns left as they are."""
     sensor = F.coalesce(F.nullif(F.col("sensor_id"), F.lit("")), F.lit(UNKNOWN_SENSOR))
     return decoded.select(
+        *keep,
         "event_time",
         "ingestion_time",
         sensor.alias("sensor_id"),

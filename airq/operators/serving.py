@@ -26,11 +26,11 @@ def _servable(events: DataFrame) -> tuple[Column, Column, Column]:
     return sensor, ts, sensor.isNotNull() & ts.isNotNull()
 
 
-def serving_rows(events: DataFrame) -> DataFrame:
+def serving_rows(events: DataFrame, rank: tuple[str, ...] = ("ingestion_time",)) -> DataFrame:
     """Keyed serving rows from well-formed lake events with a sensor and a parseable time.
 
     Besides the seven exported cells the rows carry ``sensor_id`` (cleaned)
-    and ``ingestion_time`` for the upsert. Rows without a pollutant stay;
+    and, for the upsert, what ranks rows of one key. Rows without a pollutant stay;
     rows sharing a key all stay.
     """
     ok = events.where(F.col("raw_value").isNull())
@@ -41,7 +41,7 @@ def serving_rows(events: DataFrame) -> DataFrame:
         day_text(ts).alias("date"),
         hour_text(ts).alias("hour"),
         sensor.alias("sensor_id"),
-        "ingestion_time",
+        *rank,
     )
 
 
@@ -63,7 +63,7 @@ def serving_load_counts(events: DataFrame) -> DataFrame:
     return events.agg(*serving_load_counters())
 
 
-def as_table_rows(rows: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
+def as_table_rows(rows: DataFrame, loaded_at: _dt.datetime, rank: tuple[str, ...] = ("ingestion_time",)) -> DataFrame:
     """New serving rows in table form: key, sensor, three families and the load time."""
     return rows.select(
         "row_key",
@@ -72,7 +72,7 @@ def as_table_rows(rows: DataFrame, loaded_at: _dt.datetime) -> DataFrame:
         F.struct("latitude", "longitude").alias("l"),
         F.struct("date", "hour").alias("t"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-        "ingestion_time",
+        *rank,
     )
 
 

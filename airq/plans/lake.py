@@ -45,7 +45,7 @@ def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_lake_indicators(events: DataFrame, out_dir: str, threshold: float = PM25_THRESHOLD) -> DataFrame:
     """All three indicators from one lake read, each written as headerless TSV in key order."""
     spark = events.sparkSession
-    rows_path = f"{out_dir}/_rows"
+    rows_path = scratch_dir(spark, "lake_indicator_rows")
     lake_indicators(events, threshold).write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     for name in ("avg_pm25_by_day", "avg_no2_by_sensor", "pm25_exceedances"):

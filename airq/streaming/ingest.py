@@ -23,23 +23,18 @@ through the driver and a reader always sees a complete epoch.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airq.functions.aggregates import mean
-from airq.functions.text import clean_text, parse_event_ts
+from airq.functions.text import clean_text, parse_event_ts, start_of_hour
 from airq.operators.messages import POSITION, decode_live, decode_payloads, to_lake_events
 from airq.schema import LAKE_SCHEMA, MESSAGE_SCHEMA, PM25_THRESHOLD
-
-
-EPOCHS = "epoch long, folder string"
-#: Results of earlier micro-batches that a run leaves for readers still at them.
-EPOCHS_KEPT = 5
+from airq.streaming.epochs import epoch_writer
+from airq.streaming.positions import first_deliveries
 
 
 def message_stream(
@@ -80,7 +75,8 @@ def sensor_exceedances(events: DataFrame) -> DataFrame:
     return events.groupBy("sensor_id").agg(F.sum("pm25_exceedance").cast("long").alias("pm25_exceedance_count"))
 
 
-def _trigger(writer, available_now: bool, interval: str | None):
+def triggered(writer: DataStreamWriter, available_now: bool, interval: str | None) -> DataStreamWriter:
+    """The writer with its trigger: all that is there now, an interval, or as fast as it can."""
     if available_now:
         return writer.trigger(availableNow=True)
     if interval:
@@ -92,10 +88,10 @@ def hourly_pm25(messages: DataFrame) -> DataFrame:
     """Readings and mean PM2.5 per sensor and hour of event time, redeliveries left out.
 
     There is no watermark, so a message counts in its own hour however late
-    it comes; the state holds every position and every hour of each sensor.
+    it comes; the state holds ranges of positions and every hour of each sensor.
     """
-    live = decode_live(messages.dropDuplicates(list(POSITION)))
-    events = live.select(clean_text("sensor_id").alias("sensor_id"), F.date_trunc("hour", parse_event_ts("event_time")).cast("timestamp_ntz").alias("hour_start"), "pm25")
+    live = decode_live(first_deliveries(messages))
+    events = live.select(clean_text("sensor_id").alias("sensor_id"), start_of_hour(parse_event_ts("event_time")).alias("hour_start"), "pm25")
     return (
         events.where("sensor_id is not null and hour_start is not null and pm25 is not null")
         .groupBy("sensor_id", "hour_start")
@@ -108,39 +104,6 @@ def start_hourly_pm25(messages: DataFrame, out: str, checkpoint: str, available_
     return _start_complete(hourly_pm25(messages), out, checkpoint, available_now, interval, "hourly_pm25")
 
 
-def _snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
-    written: list[str] = []
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        # A new folder for each attempt: what a failed one left is never read.
-        folder = f"{out}/epoch-{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(folder)
-        spark.createDataFrame([(epoch, folder.rsplit("/", 1)[1])], EPOCHS).coalesce(1).write.mode("append").json(f"{out}/epochs")
-        written.append(folder)
-        while len(written) > EPOCHS_KEPT:
-            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-    return write
-
-
-def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The complete result of the latest finished micro-batch written under ``out``.
-
-    Each micro-batch has a folder of its own, and is added to the list of
-    ``epochs`` when the folder is complete. Nothing in that list is ever
-    replaced, so a reader finds a complete result at any time.
-    """
-    try:
-        newest = spark.read.schema(EPOCHS).json(f"{out}/epochs").agg(F.max_by("folder", "epoch")).first()[0]
-    except AnalysisException:
-        newest = None
-    if newest is None:
-        raise FileNotFoundError(f"no finished micro-batch under {out}")
-    return spark.read.parquet(f"{out}/{newest}")
-
-
 def start_ingest(
     messages: DataFrame, lake: str, checkpoint: str, available_now: bool = False, interval: str | None = None,
     threshold: float = PM25_THRESHOLD, name: str = "raw_events", file_format: str = "json",
@@ -154,14 +117,14 @@ def start_ingest(
         .option("checkpointLocation", checkpoint)
         .option("path", lake)
     )
-    return _trigger(w, available_now, interval).start()
+    return triggered(w, available_now, interval).start()
 
 
 def _start_complete(
     agg: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None, name: str
 ) -> StreamingQuery:
-    w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(_snapshot_writer(out))
-    return _trigger(w, available_now, interval).start()
+    w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(epoch_writer(out, lambda batch, folder, _: batch.write.parquet(folder)))
+    return triggered(w, available_now, interval).start()
 
 
 def start_sensor_averages(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
@@ -182,14 +145,14 @@ def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD, dedup_del
 
     Streams cannot count distinct values, so the state keeps one row per
     sensor (the null sensor included) and the KPIs are derived from it.
-    De-duplication by topic position remembers every position; with
-    ``dedup_delay`` it only remembers positions seen within that broker-time
-    delay, which bounds the state when redeliveries arrive close together.
+    Positions seen are kept as ranges; with ``dedup_delay`` only those seen
+    within that broker-time delay are kept, which is enough when
+    redeliveries arrive close together.
     """
     if dedup_delay:
         unique = messages.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(list(POSITION))
     else:
-        unique = messages.dropDuplicates(list(POSITION))
+        unique = first_deliveries(messages)
     live = decode_live(unique)
     pm25 = F.col("pm25")
     return live.groupBy("sensor_id").agg(
@@ -241,7 +204,7 @@ def start_dedup_within_watermark(
         .option("checkpointLocation", checkpoint)
         .option("path", out)
     )
-    return _trigger(w, available_now, interval).start()
+    return triggered(w, available_now, interval).start()
 
 
 def run_fanout(

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from airq.operators.indicators import top_k
 from airq.session import scratch_dir
+from airq.streaming.epochs import latest_snapshot
 from airq.streaming.ingest import (
     kpis_from_state,
-    latest_snapshot,
     live_sensor_table,
     message_stream,
     read_lake_output,
@@ -27,6 +27,8 @@ from airq.streaming.ingest import (
     start_sensor_exceedances,
 )
 
+from airq.streaming.serving import serving_table, start_serving_load
+
 MESSAGES_FILE = "sensor_messages.parquet"
 
 
@@ -106,3 +108,11 @@ def stream_fanout(spark: SparkSession, topic_dir: str, root: str, glob: str | No
     """One bounded run of the three-query fan-out over ``topic_dir``; resumes from ``root``'s checkpoints."""
     run_fanout(spark, lambda: message_stream(spark, topic_dir, glob, max_files_per_trigger), root, available_now=True)
     return fanout_result(spark, root)
+
+
+def stream_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving table after all messages of the topic have been upserted into it."""
+    root = scratch_dir(spark, "stream_serving")
+    table = f"{data_dir.rstrip('/')}/air_serving.parquet"
+    start_serving_load(_topic(spark, data_dir), table, f"{root}/out", f"{root}/_checkpoints/serving", available_now=True).awaitTermination()
+    return serving_table(spark, f"{root}/out")

@@ -8,6 +8,7 @@ from itertools import groupby
 import pytest
 
 from airq.__main__ import main
+from airq.functions.text import start_of_hour
 from airq.operators.indicators import exceedance_episodes
 from airq.operators.messages import live_events
 from airq.plans import batch, indicators, lake
@@ -90,6 +91,28 @@ def test_indicators_from_text_files_on_the_command_line(spark, sf_small, tmp_pat
     assert got == pytest.approx(want)
 
 
+def test_reports_replace_those_of_an_earlier_run(spark, sf_small, tmp_path):
+    out, raw = f"{tmp_path}/reports", table(spark, sf_small, "air_measurements")
+    for part, run in ((raw, "one"), (raw.where("datasourceid = 'REF-STATION-01'"), "two")):
+        paths = batch.run_batch_reports(part, out, f"{tmp_path}/{run}")
+    assert {r.sensor_id for r in batch.read_report(spark, paths["sensor_map_data"], "sensor_map_data").collect()} == {"REF-STATION-01"}
+    kept = [p for p in (tmp_path / "reports").iterdir() if p.name.startswith("_sensor_map_data-until-")]
+    assert len(kept) == 1 and batch.read_report(spark, str(kept[0]), "sensor_map_data").count() > 1
+    lines = table(spark, sf_small, "measurement_lines")
+    for part in (lines, lines.limit(0)):
+        run = indicators.run_indicator(part, indicators.DAILY_PM25, f"{tmp_path}/daily")
+    assert indicators.read_indicator(spark, run.path, indicators.DAILY_PM25).count() == 0
+
+
+def test_a_full_hour_does_not_depend_on_the_time_zone(spark):
+    df = spark.sql("select timestamp_ntz'2025-03-09 02:30:15.5' as at")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert df.select(start_of_hour(F.col("at"))).first()[0] == dt.datetime(2025, 3, 9, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_headers_of_single_devices_can_be_published(spark):
     event = canonical_events(spark.createDataFrame([("d1", "-87.6")], "device_id string, lng string")).first()
     assert (event.sensor_id, event.longitude, event.pm25) == ("d1", -87.6, None)

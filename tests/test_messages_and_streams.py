@@ -14,6 +14,7 @@ from airq.operators.indicators import headline_kpis
 from airq.operators.messages import dead_letters, decode_live, decode_payloads, dedup_by_position, live_events, to_lake_events, topic_snapshot
 from airq.session import scratch_dir
 from airq.streaming import ingest
+from airq.streaming.epochs import latest_snapshot
 
 
 def _messages(spark, data_root):
@@ -104,9 +105,9 @@ def test_fanout_restart_counts_nothing_twice(spark, data_root):
     ingest.run_fanout(spark, lambda: ingest.message_stream(spark, topic, max_files_per_trigger=1), root)
     events = to_lake_events(decode_payloads(msgs, keep=()))
     want_avg = _rows(ingest.sensor_averages(events), ["sensor_id", "avg_pm25", "avg_no2"])
-    got_avg = _rows(ingest.latest_snapshot(spark, f"{root}/aggregations"), ["sensor_id", "avg_pm25", "avg_no2"])
+    got_avg = _rows(latest_snapshot(spark, f"{root}/aggregations"), ["sensor_id", "avg_pm25", "avg_no2"])
     assert got_avg == want_avg
-    got_exc = _rows(ingest.latest_snapshot(spark, f"{root}/exceedances"), ["sensor_id", "pm25_exceedance_count"])
+    got_exc = _rows(latest_snapshot(spark, f"{root}/exceedances"), ["sensor_id", "pm25_exceedance_count"])
     assert got_exc == _rows(ingest.sensor_exceedances(events), ["sensor_id", "pm25_exceedance_count"])
     assert ingest.read_lake_output(spark, f"{root}/lake").count() == msgs.count()
 
@@ -116,7 +117,7 @@ def test_stream_live_kpis_equal_batch(spark, data_root):
     topic = _stage_topic(spark, msgs, 3)
     root = scratch_dir(spark, "test_live")
     ingest.start_live_state(ingest.message_stream(spark, topic, max_files_per_trigger=1), f"{root}/out", f"{root}/ck", available_now=True).awaitTermination()
-    got = ingest.kpis_from_state(ingest.latest_snapshot(spark, f"{root}/out")).first()
+    got = ingest.kpis_from_state(latest_snapshot(spark, f"{root}/out")).first()
     want = headline_kpis(live_events(msgs)).first()
     assert (got.events, got.sensors, got.exceedances) == (want.events, want.sensors, want.exceedances)
     assert got.avg_pm25 == pytest.approx(want.avg_pm25)
@@ -139,7 +140,7 @@ def test_live_kpis_with_bounded_dedup_state(spark, data_root):
         ingest.message_stream(spark, topic, max_files_per_trigger=1), f"{root}/out", f"{root}/ck",
         available_now=True, dedup_delay="10 minutes",
     ).awaitTermination()
-    got = ingest.kpis_from_state(ingest.latest_snapshot(spark, f"{root}/out")).first()
+    got = ingest.kpis_from_state(latest_snapshot(spark, f"{root}/out")).first()
     want = headline_kpis(live_events(msgs)).first()
     assert (got.events, got.sensors, got.exceedances) == (want.events, want.sensors, want.exceedances)
 
