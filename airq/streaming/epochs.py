@@ -9,10 +9,13 @@ from the same result and counts nothing twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+#: A part of a table is merged with an older one of up to so many times its rows.
+GROWTH = 4
 #: Results of earlier micro-batches that a run leaves for readers still at them.
 KEPT = 5
 DONE = "_done"
@@ -75,3 +78,45 @@ def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no finished micro-batch under {out}")
     return spark.read.parquet(folder)
+
+
+class PartWriter:
+    """Adds rows to a table held as parts, each a folder with its number of rows, oldest first.
+
+    New rows make a part of their own. It is merged with the next older part
+    only when that isn't much larger: so adding rows doesn't rewrite the
+    table, what a merge doesn't touch is used as it is, and the parts stay few.
+    Parts made by this run are removed some time after their last use.
+    """
+
+    def __init__(self, folder: str, write: Callable[[DataFrame, str], None], merge: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+        self.folder, self.write, self.merge = folder, write, merge
+        self.made: set[str] = set()
+        self.used: list[set[str]] = []
+
+    def part(self, rows: DataFrame) -> tuple[str, int]:
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        self.write(self.merge(rows), path)
+        self.made.add(path)
+        return path, rows.sparkSession.read.parquet(path).count()
+
+    def add(self, parts: Iterable[tuple[str, int]], rows: DataFrame) -> list[tuple[str, int]]:
+        """The parts with ``rows`` added; the given ones stay as they are."""
+        spark, parts = rows.sparkSession, [tuple(p) for p in parts]
+        new = self.part(rows)
+        if new[1]:
+            merged = [new]
+            while parts and parts[-1][1] <= GROWTH * sum(n for _, n in merged):
+                merged.append(parts.pop())
+            parts.append(new if len(merged) == 1 else self.part(read_parts(spark, merged, rows.schema)))
+        self.used.append({path for path, _ in parts})
+        for path in self.made - set().union(*self.used[-KEPT:]):
+            remove(spark, path)
+            self.made.discard(path)
+        return parts
+
+
+def read_parts(spark: SparkSession, parts: Iterable[tuple[str, int]], schema: StructType | str) -> DataFrame:
+    """All rows of some parts; columns that an older part lacks are null there."""
+    paths = [path for path, _ in parts]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

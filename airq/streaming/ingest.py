@@ -101,7 +101,7 @@ def hourly_pm25(messages: DataFrame) -> DataFrame:
 
 def start_hourly_pm25(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Hourly means per sensor, the whole table written after each micro-batch."""
-    return _start_complete(hourly_pm25(messages), out, checkpoint, available_now, interval, "hourly_pm25")
+    return start_complete(hourly_pm25(messages), out, checkpoint, available_now, interval, "hourly_pm25")
 
 
 def start_ingest(
@@ -120,16 +120,17 @@ def start_ingest(
     return triggered(w, available_now, interval).start()
 
 
-def _start_complete(
+def start_complete(
     agg: DataFrame, out: str, checkpoint: str, available_now: bool, interval: str | None, name: str
 ) -> StreamingQuery:
+    """Write a running aggregate whole after each micro-batch."""
     w = agg.writeStream.queryName(name).outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(epoch_writer(out, lambda batch, folder, _: batch.write.parquet(folder)))
     return triggered(w, available_now, interval).start()
 
 
 def start_sensor_averages(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Running per-sensor means, the whole table written after each micro-batch."""
-    return _start_complete(sensor_averages(lake_event_stream(messages)), out, checkpoint, available_now, interval, "aggregations")
+    return start_complete(sensor_averages(lake_event_stream(messages)), out, checkpoint, available_now, interval, "aggregations")
 
 
 def start_sensor_exceedances(
@@ -137,7 +138,7 @@ def start_sensor_exceedances(
     threshold: float = PM25_THRESHOLD,
 ) -> StreamingQuery:
     """Running per-sensor exceedance counts, the whole table written after each micro-batch."""
-    return _start_complete(sensor_exceedances(lake_event_stream(messages, threshold)), out, checkpoint, available_now, interval, "exceedances")
+    return start_complete(sensor_exceedances(lake_event_stream(messages, threshold)), out, checkpoint, available_now, interval, "exceedances")
 
 
 def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD, dedup_delay: str | None = None) -> DataFrame:
@@ -153,7 +154,11 @@ def live_state(messages: DataFrame, threshold: float = PM25_THRESHOLD, dedup_del
         unique = messages.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(list(POSITION))
     else:
         unique = first_deliveries(messages)
-    live = decode_live(unique)
+    return sensor_totals(decode_live(unique), threshold)
+
+
+def sensor_totals(live: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
+    """Events, the sum and number of PM2.5 values, and exceedances per sensor, those without one included."""
     pm25 = F.col("pm25")
     return live.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("events"),
@@ -184,7 +189,13 @@ def start_live_state(
 ) -> StreamingQuery:
     """De-duplicated live totals per sensor, written whole after each micro-batch."""
     state = live_state(messages, dedup_delay=dedup_delay)
-    return _start_complete(state, out, checkpoint, available_now, interval, "live_state")
+    return start_complete(state, out, checkpoint, available_now, interval, "live_state")
+
+
+def start_live_events(messages: DataFrame, out: str, checkpoint: str, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Append each position's live event once, undecodable payloads as ``raw_value``."""
+    w = decode_live(first_deliveries(messages)).writeStream.queryName("live_events").format("parquet").option("checkpointLocation", checkpoint)
+    return triggered(w.option("path", out), available_now, interval).start()
 
 
 def start_dedup_within_watermark(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from airq.operators.indicators import top_k
 from airq.session import scratch_dir
+from airq.streaming.dashboard import ingest_audit, read_dashboard, start_live_dashboard
 from airq.streaming.epochs import latest_snapshot
 from airq.streaming.ingest import (
     kpis_from_state,
@@ -19,6 +20,7 @@ from airq.streaming.ingest import (
     message_stream,
     read_lake_output,
     run_fanout,
+    start_complete,
     start_dedup_within_watermark,
     start_hourly_pm25,
     start_ingest,
@@ -26,9 +28,9 @@ from airq.streaming.ingest import (
     start_sensor_averages,
     start_sensor_exceedances,
 )
-
 from airq.streaming.serving import serving_table, start_serving_load
 
+
 MESSAGES_FILE = "sensor_messages.parquet"
 
 
@@ -116,3 +118,18 @@ def stream_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{data_dir.rstrip('/')}/air_serving.parquet"
     start_serving_load(_topic(spark, data_dir), table, f"{root}/out", f"{root}/_checkpoints/serving", available_now=True).awaitTermination()
     return serving_table(spark, f"{root}/out")
+
+
+def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels of the live dashboard after the whole topic has been read as one stream."""
+    root = scratch_dir(spark, "dashboard")
+    start_live_dashboard(_topic(spark, data_dir), f"{root}/out", f"{root}/_checkpoints/dashboard", available_now=True).awaitTermination()
+    return read_dashboard(spark, f"{root}/out")[0]
+
+
+def stream_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered, repeated, missing and faulty messages per topic partition, counted as they arrive."""
+    root = scratch_dir(spark, "ingest_audit")
+    audit = ingest_audit(_topic(spark, data_dir))
+    start_complete(audit, f"{root}/out", f"{root}/_checkpoints/audit", True, None, "ingest_audit").awaitTermination()
+    return latest_snapshot(spark, f"{root}/out")

@@ -1,16 +1,12 @@
 """The serving table kept up to date from the topic, without the lake between.
 
-The table is a list of parts, each sorted by key. A micro-batch adds a part
-with its own rows; a part is merged with the next older one only when that
-isn't much larger. So a micro-batch doesn't rewrite the table, files that a
-merge doesn't touch are used as they are, and the parts stay few.
-Every row carries the position of its message, and a key's row with the
+The table is a list of parts, each sorted by key, to which a micro-batch adds
+its own rows. Every row carries the position of its message, and a key's row with the
 greatest position counts, whichever micro-batch brought it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airq.operators.messages import POSITION, decode_payloads, to_lake_events
 from airq.operators.serving import TABLE_COLUMNS, as_table_rows, next_load_time, serving_rows
 from airq.sinks.files import write_sorted_table
-from airq.streaming.epochs import KEPT, epoch_writer, latest_folder, remove
+from airq.streaming.epochs import PartWriter, epoch_writer, latest_folder, read_parts
 from airq.streaming.ingest import triggered
 from airq.streaming.positions import first_deliveries
 
@@ -31,8 +27,6 @@ ROWS = (
 )
 #: The table after a micro-batch: its parts, oldest first, the time of the load, and all messages so far and those without a row.
 STATE = "parts array<struct<path string, rows long>>, loaded_at timestamp, messages long, skipped long"
-#: A part is merged with an older one of up to so many times its rows.
-GROWTH = 4
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
@@ -42,10 +36,6 @@ def latest_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("row_key").agg(best.alias("r")).select("row_key", "r.*")
 
 
-def _rows(spark: SparkSession, parts: list[tuple[str, int]]) -> DataFrame:
-    return spark.read.schema(ROWS).parquet(*[path for path, _ in parts])
-
-
 def _state(spark: SparkSession, out: str, before: int | None = None):
     folder = latest_folder(spark, out, before)
     return spark.read.schema(STATE).parquet(f"{folder}/state").first() if folder else None
@@ -53,14 +43,7 @@ def _state(spark: SparkSession, out: str, before: int | None = None):
 
 def serving_writer(table: str, out: str) -> Callable[[DataFrame, int], None]:
     """For ``foreachBatch``: upserts a micro-batch of messages, each position once, into the table under ``out``."""
-    made: set[str] = set()
-    used: list[set[str]] = []
-
-    def new_part(rows: DataFrame) -> tuple[str, int]:
-        path = f"{out}/parts/{uuid.uuid4().hex}"
-        write_sorted_table(rows, path, "row_key")
-        made.add(path)
-        return path, rows.sparkSession.read.parquet(path).count()
+    writer = PartWriter(f"{out}/parts", lambda rows, path: write_sorted_table(rows, path, "row_key"), latest_rows)
 
     def load(batch: DataFrame, folder: str, earlier: str | None) -> None:
         spark = batch.sparkSession
@@ -75,18 +58,9 @@ def serving_writer(table: str, out: str) -> Callable[[DataFrame, int], None]:
         loaded_at = next_load_time(before)
         rows = as_table_rows(serving_rows(events.withColumn("raw_value", F.lit(None)), rank=ARRIVAL), loaded_at, rank=ARRIVAL)
         read, written = events.count(), rows.count()
-        parts = [tuple(p) for p in parts]
-        if written:
-            merged = [new_part(latest_rows(rows.withColumn("position", F.struct(*ARRIVAL))))]
-            while parts and parts[-1][1] <= GROWTH * sum(rows for _, rows in merged):
-                merged.append(parts.pop())
-            parts.append(merged[0] if len(merged) == 1 else new_part(latest_rows(_rows(spark, merged))))
+        parts = writer.add(parts, rows.select(*TABLE_COLUMNS, F.struct(*ARRIVAL).alias("position")))
         state = [(parts, loaded_at, messages + read, skipped + read - written)]
         spark.createDataFrame(state, STATE).coalesce(1).write.parquet(f"{folder}/state")
-        used.append({path for path, _ in parts})
-        for path in made - set().union(*used[-KEPT:]):
-            remove(spark, path)
-            made.discard(path)
 
     return epoch_writer(out, load)
 
@@ -108,7 +82,7 @@ def start_serving_load(
 def serving_table(spark: SparkSession, out: str) -> DataFrame:
     """The serving table after the last finished micro-batch, one row per key."""
     parts = _state(spark, out).parts
-    rows = _rows(spark, parts)
+    rows = read_parts(spark, parts, ROWS)
     return (rows if len(parts) == 1 else latest_rows(rows)).select(*TABLE_COLUMNS)
 
 
