@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airq.functions.text import clean_text, day_text, hour_text, parse_event_ts, row_key
-from airq.operators.detect import detect_and_load
+from airq.operators.detect import detect_and_load, file_columns
 from airq.operators.indicators import sensor_map
 from airq.operators.lake import lake_events, lake_indicators, lake_readings, well_formed
 from airq.operators.serving import (
@@ -80,7 +80,10 @@ def format_detecting_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving input read from every lake and raw-export file, each in its detected format."""
     lake_files = table(spark, data_dir, LAKE).select("file_name", "line", F.col("_metadata.row_index").alias("pos"))
     raw_files = table(spark, data_dir, "measurement_lines").select("file_name", "line", F.col("byte_offset").alias("pos"))
-    return detect_and_load(lake_files.unionByName(raw_files), "pos")
+    lines = lake_files.unionByName(raw_files).where(~F.col("file_name").rlike(r"(^|/)[_.]"))
+    path = scratch_dir(spark, "file_columns")
+    file_columns(lines, "pos").write.parquet(path)  # its size is known then, and small tables are broadcast
+    return detect_and_load(lines, "pos", spark.read.parquet(path))
 
 
 def serving_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
