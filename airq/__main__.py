@@ -9,6 +9,7 @@ from airq.plans.indicators import run_indicator_files
 from airq.plans.lake import compact_lake
 from airq.session import build_session, scratch_dir
 from airq.sources.files import read_lake, read_wide_csv
+from airq.sources.split_csv import read_split_csv
 from airq.streaming.ingest import kafka_stream, message_stream, run_fanout
 
 
@@ -24,6 +25,8 @@ def arguments() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=says)
         job.add_argument("input")
         job.add_argument("output")
+        if name == "reports":
+            job.add_argument("--split", action="store_true", help="let many tasks read each file; its lines must end with a line feed")
     stream = jobs.add_parser("stream", help="running averages, exceedances and the event lake from a topic")
     stream.add_argument("root", help="folder for results and checkpoints; an earlier one is resumed")
     source = stream.add_mutually_exclusive_group(required=True)
@@ -41,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     args = arguments().parse_args(argv)
     spark = build_session("airq", master=args.master)
     if args.job == "reports":
-        run_batch_reports(read_wide_csv(spark, args.input), args.output, scratch_dir(spark, "reports"))
+        run_batch_reports((read_split_csv if args.split else read_wide_csv)(spark, args.input), args.output, scratch_dir(spark, "reports"))
     elif args.job == "indicators":
         for name, run in run_indicator_files(spark, args.input, args.output).items():
             print(name, *(f"{reason}={rows}" for reason, rows in run.counters.items()))
