@@ -6,7 +6,8 @@ nearest bytes of context make one branch of the context tree, and each branch is
 weighed and scored by itself. The few shortest contexts, which all branches
 share, are the only part of the model that goes to all tasks. Every block then
 gets back the counts of its own words and the scores of its own codes, so no
-context is left out and no task holds the whole model.
+context is left out and no task holds the whole model. Codes travel sorted and
+packed, many to a row: one takes about two bytes.
 """
 
 from __future__ import annotations
@@ -21,15 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airq.llm.branches import branch_evidence, branch_of, branch_scores, packed, unpacked
 from airq.llm.common import fold, table
-from airq.llm.tree_weighting import DEPTH, ContextTree, added, byte_steps, coded_bytes, shorter, step_levels, weigh
+from airq.llm.tree_weighting import ContextTree, added, coded_bytes, step_levels
 from airq.session import scratch_dir
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 #: Contexts of at least so many bytes are weighed in branches, by their nearest bytes.
 BRANCH = 3
 #: A group of branches for so many bytes of text.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 8 << 20
 #: Texts are coded together up to about so many bytes.
 PIECE = 1 << 20
 #: Codes of so many entries wait before they are added up.
@@ -68,22 +70,24 @@ def code_counts(texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return added(*map(np.concatenate, zip((codes, counts), *waiting)))
 
 
-def branch_levels(codes: np.ndarray, counts: np.ndarray) -> list:
-    """The steps of whole branches, from contexts of ``BRANCH`` bytes to the longest."""
-    codes, counts = added(codes[counts > 0], counts[counts > 0])
-    return step_levels(byte_steps(codes, counts), DEPTH, BRANCH)
+def merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of some packed lists, how often each was learned, and where each list's codes stand among them."""
+    codes = [unpacked(c.as_py()) for c in lists.column("codes")]
+    counts = [np.diff(unpacked(c.as_py()), prepend=0) for c in lists.column("counts")]
+    distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
+    return distinct, np.bincount(at, np.concatenate(counts), len(distinct)), np.split(at, np.cumsum([len(c) for c in codes])[:-1])
 
 
-def grow_top(branches: DataFrame) -> ContextTree:
+def grow_top(lists: DataFrame) -> ContextTree:
     """The tree's part above the branches: contexts of fewer than ``BRANCH`` bytes, whatever the corpus."""
 
     def evidence(branch: pa.Table) -> pa.Table:
-        levels = branch_levels(branch.column("code").to_numpy(), branch.column("count").to_numpy())
-        steps, zeros, ones = levels[0]
-        columns = added(shorter(steps, BRANCH - 1), zeros, ones, weigh(levels, BRANCH)[1])
+        codes, counts, _ = merged(branch)
+        known = counts > 0
+        columns = branch_evidence(codes[known], counts[known], BRANCH) if known.any() else [np.empty(0, np.int64), *[np.empty(0)] * 3]
         return pa.table(list(map(pa.array, columns)), names=["step", "zeros", "ones", "longer"])
 
-    parts = branches.groupBy("branch").applyInArrow(evidence, "step long, zeros double, ones double, longer double")
+    parts = lists.groupBy("branch").applyInArrow(evidence, "step long, zeros double, ones double, longer double")
     rows = parts.groupBy("step").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).orderBy("step").toArrow()
     steps, zeros, ones, longer = (c.to_numpy() for c in rows.columns)
     return ContextTree.join(step_levels((steps, zeros, ones), BRANCH - 1), longer)
@@ -113,11 +117,13 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
     The model learns from the rows where ``learned`` holds. ``base_score`` is
     the same for single words with one added to every count, ``n_tokens`` and
     ``n_known`` are the document's words and end, all and those learned, and
-    ``train_tokens`` is the number learned from. A null text is an empty one,
+    ``train_tokens`` is the number learned from. ``bits_per_byte`` is the
+    code length that the byte model alone gives, the end included. A null text is an empty one,
     with the end alone. If nothing is learned, every byte step has one half.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    groups = 1 + size // GROUP_BYTES
     rows = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"),
         F.pmod(F.xxhash64(key, text), F.lit(1 + size // BLOCK_BYTES)).alias("block"),
@@ -135,17 +141,22 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
 
         codes, counts = code_counts(texts(True, trained))
         others, _ = code_counts(texts(False, here))
-        others = np.setdiff1d(others, codes, assume_unique=True)
+        codes, counts = added(np.concatenate([codes, others]), np.concatenate([counts, np.zeros(len(others))]))
         words = [*trained, *(w for w in here if w not in trained)]
-        n = len(codes) + len(others)
+        group = branch_of(codes, BRANCH, groups)
+        order = np.argsort(group, kind="stable")
+        parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+        empty = lambda n, kind: pa.nulls(n, kind)
         return pa.table({
-            "block": pa.array(np.full(len(words) + n, block.column("block")[0].as_py(), np.int64)),
-            "word": pa.chunked_array([pa.array(words, pa.binary()), pa.nulls(n, pa.binary())]),
-            "code": pa.chunked_array([pa.nulls(len(words), pa.int64()), pa.array(codes), pa.array(others)]),
-            "count": pa.array(np.concatenate([[trained[w] for w in words], counts, np.zeros(len(others))]).astype(np.int64)),
+            "block": pa.array(np.full(len(words) + len(parts), block.column("block")[0].as_py(), np.int64)),
+            "word": pa.chunked_array([pa.array(words, pa.binary()), empty(len(parts), pa.binary())]),
+            "count": pa.chunked_array([pa.array([trained[w] for w in words], pa.int64()), empty(len(parts), pa.int64())]),
+            "branch": pa.chunked_array([empty(len(words), pa.int64()), pa.array([group[p[0]] for p in parts], pa.int64())]),
+            "codes": pa.chunked_array([empty(len(words), pa.binary()), pa.array([packed(codes[p]) for p in parts], pa.binary())]),
+            "counts": pa.chunked_array([empty(len(words), pa.binary()), pa.array([packed(np.cumsum(counts[p])) for p in parts], pa.binary())]),
         })
 
-    layout = "block long, word binary, code long, count long"
+    layout = "block long, word binary, count long, branch long, codes binary, counts binary"
     path = scratch_dir(spark, "block-parts")
     rows.groupBy("block").applyInArrow(list_parts, layout).write.option("compression", "zstd").parquet(path)
     listed = spark.read.schema(layout).parquet(path)
@@ -153,26 +164,24 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
     vocabulary = words.groupBy("word").agg(F.sum("count").alias("total"))
     trained, distinct = vocabulary.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
 
-    nearest = F.shiftright("code", 8).bitwiseAND((1 << 8 * BRANCH) - 1)
-    branch = F.pmod(F.xxhash64(nearest), F.lit(1 + size // GROUP_BYTES)).alias("branch")
-    branches = listed.where("code is not null").select("block", "code", "count", branch)
-    top = grow_top(branches.drop("block"))
+    lists = listed.where("codes is not null").select("block", "branch", "codes", "counts")
+    top = grow_top(lists.drop("block"))
 
     def score_branch(branch: pa.Table) -> pa.Table:
-        codes = branch.column("code").to_numpy()
-        tree = ContextTree.join(branch_levels(codes, branch.column("count").to_numpy()), top=top)
-        distinct, at = np.unique(codes, return_inverse=True)
-        return pa.table([branch.column("block"), branch.column("code"), pa.array(tree.code_scores(distinct)[at])], names=["block", "code", "score"])
+        codes, counts, places = merged(branch)
+        scores = branch_scores(codes, counts, top)
+        return pa.table([branch.column("block"), branch.column("codes"), pa.array([scores[p].tobytes() for p in places], pa.binary())], names=["block", "codes", "scores"])
 
-    scored = branches.groupBy("branch").applyInArrow(score_branch, "block long, code long, score double")
+    scored = lists.groupBy("branch").applyInArrow(score_branch, "block long, codes binary, scores binary")
     counted = words.drop("count").join(vocabulary, "word").select("block", "word", "total")
-    lists = counted.unionByName(scored, allowMissingColumns=True)
+    answers = counted.unionByName(scored, allowMissingColumns=True)
 
     def score_block(block: pa.Table, parts: pa.Table) -> pa.Table:
         known = parts.filter(pc.is_valid(parts.column("word")))
         counts = dict(zip(known.column("word").to_pylist(), known.column("total").to_pylist()))
-        coded = parts.filter(pc.is_valid(parts.column("code")))
-        codes, scores = coded.column("code").to_numpy(), coded.column("score").to_numpy()
+        coded = parts.filter(pc.is_valid(parts.column("codes")))
+        codes = np.concatenate([unpacked(c.as_py()) for c in coded.column("codes")])
+        scores = np.concatenate([np.frombuffer(s.as_py()) for s in coded.column("scores")])
         order = np.argsort(codes)
         codes, scores = codes[order], scores[order]
         out = []
@@ -185,23 +194,25 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
             for t in piece:
                 own = Counter(t)
                 base = sum(n * math.log10((counts[w] + 1) / (trained + distinct + 1)) for w, n in own.items())
-                out.append((len(t), sum(n for w, n in own.items() if counts[w]), base, text_score(t, each[start : start + len(t)])))
+                mine = each[start : start + len(t)]
+                bits = -mine.sum() * math.log2(10) / (sum(map(len, t)) + len(t))
+                out.append((len(t), sum(n for w, n in own.items() if counts[w]), base, text_score(t, mine), bits))
                 start += len(t)
-        tokens, seen, bases, values = zip(*out) if out else ([], [], [], [])
+        tokens, seen, bases, values, bits = zip(*out) if out else [[]] * 5
         return pa.table([
             block.column("key"), pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()),
-            pa.array(bases, pa.float64()), pa.array(values, pa.float64()),
-        ], names=["key", "n_tokens", "n_known", "base_score", "score"])
+            *(pa.array(c, pa.float64()) for c in (bases, values, bits)),
+        ], names=["key", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    result = rows.drop("learned").groupBy("block").cogroup(lists.groupBy("block")).applyInArrow(
-        score_block, f"key {kind}, n_tokens long, n_known long, base_score double, score double"
+    result = rows.drop("learned").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score_block, f"key {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
-    return result.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")
+    return result.select(F.col("key").alias(key), "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score; the held-out seventh is not learned from."""
     held_out = fold("doc_id", 7) == 2
     scored = score_likelihood(table(spark, data_dir, "documents"), ~held_out)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

@@ -29,9 +29,21 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - shift
 
 
+#: For whole numbers below this many, the logarithms of the gamma function of n + 1/2 and of n + 1.
+SMALL = 1 << 12
+HALVES, WHOLES = log_gamma(np.arange(SMALL) + 0.5), log_gamma(np.arange(SMALL) + 1.0)
+
+
+def _log_gamma_of(counts: np.ndarray, known: np.ndarray, shift: float) -> np.ndarray:
+    found = known[np.minimum(counts, SMALL - 1).astype(np.int64)]
+    large = counts >= SMALL
+    found[large] = log_gamma(counts[large] + shift)
+    return found
+
+
 def estimator(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """The log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    """The log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones, whole numbers."""
+    return _log_gamma_of(zeros, HALVES, 0.5) + _log_gamma_of(ones, HALVES, 0.5) - _log_gamma_of(zeros + ones, WHOLES, 1.0) - np.log(np.pi)
 
 
 def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -131,21 +143,25 @@ class ContextTree:
             chance.append(mixed + left * own)
         return cls(keys, chance, mixed, left)
 
+    def chances(self, steps: np.ndarray) -> np.ndarray:
+        """The probability of a 1 at each step, by the longest known context."""
+        ones, open_ = np.full(len(steps), 0.5), np.arange(len(steps))
+        for d in reversed(range(len(self.keys))):
+            keys = self.keys[d]
+            wanted = shorter(steps[open_], d)
+            found = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
+            hit = keys[found] == wanted if len(keys) else np.zeros(len(wanted), bool)
+            ones[open_[hit]] = self.chance[d][found[hit]]
+            open_ = open_[~hit]
+        return ones
+
     def code_scores(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each code's byte after its context."""
         total = np.zeros(len(codes))
         for s in range(8):
             byte = codes & 255
-            nodes, bits = codes >> 8 << 8 | 1 << s | byte >> 8 - s, byte >> 7 - s & 1
-            ones, open_ = np.full(len(codes), 0.5), np.arange(len(codes))
-            for d in reversed(range(len(self.keys))):
-                keys = self.keys[d]
-                wanted = shorter(nodes[open_], d)
-                found = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-                hit = keys[found] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                ones[open_[hit]] = self.chance[d][found[hit]]
-                open_ = open_[~hit]
-            total += np.log10(np.where(bits == 1, ones, 1 - ones))
+            ones = self.chances(codes >> 8 << 8 | 1 << s | byte >> 8 - s)
+            total += np.log10(np.where(byte >> 7 - s & 1, ones, 1 - ones))
         return total
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
