@@ -102,10 +102,19 @@ def branch_of(codes: np.ndarray, first: int, groups: int) -> np.ndarray:
     return (near * 2654435761 >> 7) % groups
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes that compress well if they are small: all lowest bytes first."""
+    return numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
 def packed(rising: np.ndarray) -> bytes:
-    """Rising whole numbers as bytes that compress well: their differences, the lowest bytes first."""
-    return np.diff(rising, prepend=0).astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Rising whole numbers by their differences."""
+    return planes(np.diff(rising, prepend=0))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
+    return np.cumsum(from_planes(data))

@@ -4,10 +4,11 @@ The corpus is cut into blocks of documents. Each block lists its distinct words
 and its distinct byte codes: a byte with the six before it. Codes that share the
 nearest bytes of context make one branch of the context tree, and each branch is
 weighed and scored by itself. The few shortest contexts, which all branches
-share, are the only part of the model that goes to all tasks. Every block then
+share, are the only part of the model that goes to all tasks. Words are dealt to
+the same groups, and counted there. Every block then
 gets back the counts of its own words and the scores of its own codes, so no
-context is left out and no task holds the whole model. Codes travel sorted and
-packed, many to a row: one takes about two bytes.
+context is left out and no task holds the whole model. Codes and words travel
+sorted and packed, many to a row.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airq.llm.branches import branch_evidence, branch_of, branch_scores, packed, unpacked
+from airq.llm.branches import branch_evidence, branch_of, branch_scores, from_planes, packed, planes, unpacked
 from airq.llm.common import fold, table
 from airq.llm.tree_weighting import ContextTree, added, coded_bytes, step_levels
 from airq.session import scratch_dir
@@ -39,6 +40,8 @@ PENDING = 1 << 21
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
 PATIENCE = 3000
 END = b"\n"
+#: Scores are sent in whole steps of one over so many.
+FINE = 2.0**35
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -46,6 +49,11 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def unjoined(words: pa.Scalar) -> list[bytes]:
+    """The words of a packed list."""
+    return words.as_py().split(b" ") if len(words.as_py()) else []
+
+
 def pieces(texts: Iterator[list[bytes]]) -> Iterator[list[list[bytes]]]:
     """Texts, as words, in lists of about ``PIECE`` bytes."""
     piece, size = [], 0
@@ -73,24 +81,34 @@ def code_counts(texts: Iterator[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 def merged(lists: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct codes of some packed lists, how often each was learned, and where each list's codes stand among them."""
     codes = [unpacked(c.as_py()) for c in lists.column("codes")]
-    counts = [np.diff(unpacked(c.as_py()), prepend=0) for c in lists.column("counts")]
+    counts = [from_planes(c.as_py()) for c in lists.column("counts")]
     distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
     return distinct, np.bincount(at, np.concatenate(counts), len(distinct)), np.split(at, np.cumsum([len(c) for c in codes])[:-1])
 
 
-def grow_top(lists: DataFrame) -> ContextTree:
-    """The tree's part above the branches: contexts of fewer than ``BRANCH`` bytes, whatever the corpus."""
+def word_totals(lists: pa.Table) -> dict[bytes, int]:
+    """How often each word of some packed lists was learned."""
+    totals: dict[bytes, int] = {}
+    for words, often in zip(lists.column("words"), lists.column("often")):
+        for word, n in zip(unjoined(words), from_planes(often.as_py()).tolist()):
+            totals[word] = totals.get(word, 0) + n
+    return totals
+
+
+def grow_top(lists: DataFrame) -> tuple[ContextTree, int, int]:
+    """The tree's part above the branches, contexts of fewer than ``BRANCH`` bytes whatever the corpus; and the learned words, all and distinct."""
 
-    def evidence(branch: pa.Table) -> pa.Table:
-        codes, counts, _ = merged(branch)
-        known = counts > 0
-        columns = branch_evidence(codes[known], counts[known], BRANCH) if known.any() else [np.empty(0, np.int64), *[np.empty(0)] * 3]
-        return pa.table(list(map(pa.array, columns)), names=["step", "zeros", "ones", "longer"])
+    def evidence(group: pa.Table) -> pa.Table:
+        codes, counts, _ = merged(group)
+        known, often = counts > 0, [n for n in word_totals(group).values() if n]
+        columns = branch_evidence(codes[known], counts[known], BRANCH) if known.any() else [np.empty(0)] * 4
+        words = (-1, sum(often), len(often), 0)  # in the place of a step
+        return pa.table([pa.array(np.append(c, w), t) for c, w, t in zip(columns, words, [pa.int64(), *[pa.float64()] * 3])], names=["step", "zeros", "ones", "longer"])
 
     parts = lists.groupBy("branch").applyInArrow(evidence, "step long, zeros double, ones double, longer double")
     rows = parts.groupBy("step").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).orderBy("step").toArrow()
     steps, zeros, ones, longer = (c.to_numpy() for c in rows.columns)
-    return ContextTree.join(step_levels((steps, zeros, ones), BRANCH - 1), longer)
+    return ContextTree.join(step_levels((steps[1:], zeros[1:], ones[1:]), BRANCH - 1), longer[1:]), int(zeros[0]), int(ones[0])
 
 
 def text_score(words: list[bytes], scores: np.ndarray, patience: float = PATIENCE) -> float:
@@ -142,46 +160,43 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
         codes, counts = code_counts(texts(True, trained))
         others, _ = code_counts(texts(False, here))
         codes, counts = added(np.concatenate([codes, others]), np.concatenate([counts, np.zeros(len(others))]))
-        words = [*trained, *(w for w in here if w not in trained)]
         group = branch_of(codes, BRANCH, groups)
         order = np.argsort(group, kind="stable")
-        parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
-        empty = lambda n, kind: pa.nulls(n, kind)
-        return pa.table({
-            "block": pa.array(np.full(len(words) + len(parts), block.column("block")[0].as_py(), np.int64)),
-            "word": pa.chunked_array([pa.array(words, pa.binary()), empty(len(parts), pa.binary())]),
-            "count": pa.chunked_array([pa.array([trained[w] for w in words], pa.int64()), empty(len(parts), pa.int64())]),
-            "branch": pa.chunked_array([empty(len(words), pa.int64()), pa.array([group[p[0]] for p in parts], pa.int64())]),
-            "codes": pa.chunked_array([empty(len(words), pa.binary()), pa.array([packed(codes[p]) for p in parts], pa.binary())]),
-            "counts": pa.chunked_array([empty(len(words), pa.binary()), pa.array([packed(np.cumsum(counts[p])) for p in parts], pa.binary())]),
-        })
-
-    layout = "block long, word binary, count long, branch long, codes binary, counts binary"
+        found, starts = np.unique(group[order], return_index=True)
+        coded = dict(zip(found.tolist(), np.split(order, starts[1:])))
+        words: dict[int, list[bytes]] = {}
+        for word in sorted(trained | here):
+            words.setdefault(crc32(word) % groups, []).append(word)
+        rows = []
+        for branch in coded.keys() | words.keys():
+            at, mine = coded.get(branch, order[:0]), words.get(branch, [])
+            rows.append((branch, packed(codes[at]), planes(counts[at]), b" ".join(mine), planes(np.array([trained[w] for w in mine], np.int64))))
+        branches, *lists = zip(*rows)
+        return pa.table([
+            pa.array(np.full(len(rows), block.column("block")[0].as_py(), np.int64)), pa.array(branches, pa.int64()), *(pa.array(c, pa.binary()) for c in lists),
+        ], names=["block", "branch", "codes", "counts", "words", "often"])
+
+    layout = "block long, branch long, codes binary, counts binary, words binary, often binary"
     path = scratch_dir(spark, "block-parts")
     rows.groupBy("block").applyInArrow(list_parts, layout).write.option("compression", "zstd").parquet(path)
-    listed = spark.read.schema(layout).parquet(path)
-    words = listed.where("word is not null").select("block", "word", "count")
-    vocabulary = words.groupBy("word").agg(F.sum("count").alias("total"))
-    trained, distinct = vocabulary.where("total > 0").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    lists = spark.read.schema(layout).parquet(path)
+    top, trained, distinct = grow_top(lists.drop("block"))
 
-    lists = listed.where("codes is not null").select("block", "branch", "codes", "counts")
-    top = grow_top(lists.drop("block"))
-
-    def score_branch(branch: pa.Table) -> pa.Table:
-        codes, counts, places = merged(branch)
-        scores = branch_scores(codes, counts, top)
-        return pa.table([branch.column("block"), branch.column("codes"), pa.array([scores[p].tobytes() for p in places], pa.binary())], names=["block", "codes", "scores"])
+    def answer(group: pa.Table) -> pa.Table:
+        codes, counts, places = merged(group)
+        scores, totals = np.round(branch_scores(codes, counts, top) * -FINE), word_totals(group)
+        often = [planes(np.array([totals[w] for w in unjoined(words)], np.int64)) for words in group.column("words")]
+        return pa.table([
+            group.column("block"), group.column("codes"), pa.array([planes(scores[p]) for p in places], pa.binary()),
+            group.column("words"), pa.array(often, pa.binary()),
+        ], names=["block", "codes", "scores", "words", "often"])
 
-    scored = lists.groupBy("branch").applyInArrow(score_branch, "block long, codes binary, scores binary")
-    counted = words.drop("count").join(vocabulary, "word").select("block", "word", "total")
-    answers = counted.unionByName(scored, allowMissingColumns=True)
+    answers = lists.groupBy("branch").applyInArrow(answer, "block long, codes binary, scores binary, words binary, often binary")
 
     def score_block(block: pa.Table, parts: pa.Table) -> pa.Table:
-        known = parts.filter(pc.is_valid(parts.column("word")))
-        counts = dict(zip(known.column("word").to_pylist(), known.column("total").to_pylist()))
-        coded = parts.filter(pc.is_valid(parts.column("codes")))
-        codes = np.concatenate([unpacked(c.as_py()) for c in coded.column("codes")])
-        scores = np.concatenate([np.frombuffer(s.as_py()) for s in coded.column("scores")])
+        counts = word_totals(parts)
+        codes = np.concatenate([unpacked(c.as_py()) for c in parts.column("codes")])
+        scores = np.concatenate([from_planes(s.as_py()) for s in parts.column("scores")]) / -FINE
         order = np.argsort(codes)
         codes, scores = codes[order], scores[order]
         out = []
