@@ -22,31 +22,41 @@ from pyspark.sql import functions as F
 from airq.llm.common import table
 
 UNKNOWN = "unknown"
-#: How licence families are commonly stated in notices.
+#: How licence families are commonly stated in notices. The GNU licences, the lesser one included, are one family.
 STATEMENTS = {
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT license. See LICENSE file in the project root for full license information.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "SPDX-License-Identifier: MIT",
     ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is available under the Apache 2.0 license.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Distributed under the GNU GPL v2 or later.",
+        "GNU General Public License, Version 3, 29 June 2007",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "GNU Lesser General Public License, Version 3, 29 June 2007",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
     ],
     "bsd": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
         "Use of this source code is governed by a BSD-style license",
+        "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
     "creative-commons": [
         "Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Available under CC BY-SA 3.0.",
@@ -74,12 +84,22 @@ def terms(text: str) -> list[str]:
 def fit_families(unknown: list[str], steps: int = 400) -> tuple[dict[str, np.ndarray], np.ndarray, list[str]]:
     """Weights of each term for each class, the classes' constants, and the classes.
 
-    Statements are learned whole and with every sixth word left out. Half of
-    the ``unknown`` paragraphs are kept back to set how sure the scores are.
+    Statements are learned whole and with every sixth word left out. Near
+    misses are learned as unknown: what is left of a statement without the
+    words that only its family uses, such as "released under the license".
+    Half of the ``unknown`` paragraphs are kept back to set how sure the scores are.
     """
     classes = [UNKNOWN, *STATEMENTS]
     whole = [(s, classes.index(family)) for family, statements in STATEMENTS.items() for s in statements]
+    said = {y: {t for s, k in whole if k == y for t in terms(s) if " " not in t} for y in range(1, len(classes))}
+    own = {y: words.difference(*(said[k] for k in said if k != y)) for y, words in said.items()}
     cut = [(" ".join(w for i, w in enumerate(s.split()) if i % 6 != k), y) for s, y in whole for k in range(6) if len(s.split()) > 3]
+    cut = [(s, y) for s, y in cut if own[y] & set(terms(s))]
+    misses = []
+    for s, y in whole:
+        words = [w for w in terms(s) if " " not in w]
+        left = " ".join(w if w not in own[y] else "|" for w in words)
+        misses += [left, *left.split("|")]
     vocabulary = {t: i for i, t in enumerate(sorted({t for s, _ in whole for t in terms(s)}))}
 
     def rows(texts: list[str]) -> np.ndarray:
@@ -90,7 +110,7 @@ def fit_families(unknown: list[str], steps: int = 400) -> tuple[dict[str, np.nda
         return x
 
     # Single words of the statements alone say nothing of a licence.
-    plain = [*unknown[::2], "", *(t for t in vocabulary if " " not in t)]
+    plain = [*misses, *unknown[::2], "", *(t for t in vocabulary if " " not in t)]
     x = rows([s for s, _ in whole + cut] + plain)
     y = np.eye(len(classes))[[k for _, k in whole + cut] + [0] * len(plain)]
     share = np.where(y[:, 0] == 1, 1 / max(1, len(plain)), 1 / len(whole + cut))[:, None]

@@ -28,7 +28,7 @@ from airq.llm.common import fold, table
 from airq.llm.tree_weighting import ContextTree, added, coded_bytes, step_levels
 from airq.session import scratch_dir
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 #: Contexts of at least so many bytes are weighed in branches, by their nearest bytes.
 BRANCH = 3
 #: A group of branches for so many bytes of text.

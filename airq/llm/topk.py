@@ -22,7 +22,7 @@ from airq.llm.common import table
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
 #: Shares of each list after which the bounds are looked at.
-DEPTHS = (0.5,)
+DEPTHS = (0.7, 0.85, 0.95)
 EXACT = 2.0**53
 
 

@@ -109,6 +109,9 @@ def test_top_products_match_brute_force(spark):
     assert got == want
     _, _, stopped = topk.best_rows((rng.pareto(1.2, (3000, 3)) * 50).astype(int), np.array([[5, 1, 1]]), 5)
     assert stopped == 1
+    even = np.floor(rng.normal(0, 10, (2000, 64))).astype(int)
+    picked, scores, stopped = topk.best_rows(even, even[:50], 20)
+    assert stopped > 0.5 and all((s == np.sort(even @ q)[::-1][:20]).all() for s, q in zip(scores, even[:50]))
 
 
 def test_odd_vectors_take_no_part(spark):
@@ -209,6 +212,24 @@ def test_licences_are_found_within_longer_paragraphs(spark):
     assert got == {(0, 0, "mit"), (1, 0, "mit"), (1, 0, "apache")}
 
 
+def test_near_misses_are_no_licences(spark):
+    # Made-up sentences and common notices.
+    notices = {
+        "SPDX-License-Identifier: MIT": "mit", "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "gpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by": "gpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "gpl",
+        "This software is released under the MIT license.": "mit", "All rights reserved.": "all-rights-reserved",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+    }
+    others = [
+        "The album was released under the Columbia label.", "The film was released under the title Home.", "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC", "He was licensed under the old rules.", "This project is available under the bridge.",
+    ]
+    got = {(r.doc_id, r.family) for r in licences.licence_paragraphs(rows(spark, [*notices, *others])).collect()}
+    assert got == set(enumerate(notices.values()))
+
+
 def test_main_text_of_pages():
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>"
