@@ -21,6 +21,8 @@ from airq.llm.common import fold, labelled_sample, slices, table, texts_of
 
 #: Labelled documents of either kind that a model is fitted on, at most.
 SAMPLE = 1000
+#: Lines worked out side by side, the shorter texts' missing ones included.
+CELLS = 1 << 18
 SYMBOL, UPPER, LOWER, DIGIT, SPACE = range(5)
 
 
@@ -72,7 +74,23 @@ class LineField:
     shift: float = 0.0
 
     def marginals(self, chains: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each line's probability of being good, and the expected number of each move in all chains."""
+        """Each line's probability of being good, and the expected number of each move in all chains.
+
+        Chains of similar length are worked out side by side, long ones by themselves.
+        """
+        sizes = np.array([len(c) for c in chains])
+        order, start = np.argsort(-sizes, kind="stable"), 0
+        result: list[np.ndarray] = [np.empty(0)] * len(chains)
+        moved = np.zeros((2, 2))
+        while start < len(order):
+            together = order[start : start + max(1, CELLS // sizes[order[start]])]
+            found, moves = self._side_by_side([chains[i] for i in together])
+            for i, good in zip(together, found):
+                result[i] = good
+            moved, start = moved + moves, start + len(together)
+        return result, moved
+
+    def _side_by_side(self, chains: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
         sizes = np.array([len(c) for c in chains])
         order = np.argsort(-sizes, kind="stable")
         longest, many = sizes[order[0]], len(chains)
