@@ -28,15 +28,15 @@ from airq.llm.common import fold, table
 from airq.llm.tree_weighting import ContextTree, added, coded_bytes, step_levels
 from airq.session import scratch_dir
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 #: Contexts of at least so many bytes are weighed in branches, by their nearest bytes.
 BRANCH = 3
 #: A group of branches for so many bytes of text.
 GROUP_BYTES = 8 << 20
 #: Texts are coded together up to about so many bytes.
-PIECE = 1 << 20
+PIECE = 1 << 19
 #: Codes of so many entries wait before they are added up.
-PENDING = 1 << 21
+PENDING = 1 << 20
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
 PATIENCE = 3000
 END = b"\n"
@@ -148,24 +148,28 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
     )
 
     def list_parts(block: pa.Table) -> pa.Table:
-        here, trained = Counter(), Counter()
+        trained = Counter()
 
-        def texts(wanted: bool, counter: Counter) -> Iterator[list[bytes]]:
+        def texts(wanted: bool) -> Iterator[list[bytes]]:
             for t, known in zip(block.column("text"), block.column("learned")):
                 if known.as_py() == wanted:
                     words = words_of(t.as_py())
-                    counter.update(words)
+                    if wanted:
+                        trained.update(words)
+                    else:  # listed with a count of 0
+                        trained.update(dict.fromkeys(words, 0))
                     yield words
 
-        codes, counts = code_counts(texts(True, trained))
-        others, _ = code_counts(texts(False, here))
+        codes, counts = code_counts(texts(True))
+        others, _ = code_counts(texts(False))
         codes, counts = added(np.concatenate([codes, others]), np.concatenate([counts, np.zeros(len(others))]))
+        del others
         group = branch_of(codes, BRANCH, groups)
         order = np.argsort(group, kind="stable")
         found, starts = np.unique(group[order], return_index=True)
         coded = dict(zip(found.tolist(), np.split(order, starts[1:])))
         words: dict[int, list[bytes]] = {}
-        for word in sorted(trained | here):
+        for word in sorted(trained):
             words.setdefault(crc32(word) % groups, []).append(word)
         rows = []
         for branch in coded.keys() | words.keys():

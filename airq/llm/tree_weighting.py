@@ -79,8 +79,12 @@ def shorter(codes: np.ndarray, depth: int) -> np.ndarray:
 
 def added(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys, sorted, and the sum of each one's values."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, *(np.bincount(at, v, len(distinct)) for v in values)
+    if not len(keys):
+        return keys, *values
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], *(np.add.reduceat(v[order], starts) for v in values)
 
 
 def step_levels(steps: Steps, deepest: int, first: int = 0) -> list[Steps]:
