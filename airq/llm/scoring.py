@@ -28,13 +28,13 @@ from airq.llm.common import fold, table
 from airq.llm.tree_weighting import ContextTree, added, coded_bytes, step_levels
 from airq.session import scratch_dir
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 #: Contexts of at least so many bytes are weighed in branches, by their nearest bytes.
 BRANCH = 3
 #: A group of branches for so many bytes of text.
 GROUP_BYTES = 8 << 20
 #: Texts are coded together up to about so many bytes.
-PIECE = 1 << 19
+PIECE = 1 << 20
 #: Codes of so many entries wait before they are added up.
 PENDING = 1 << 20
 #: How many words of a text weigh as much, in what comes next, as the byte model does.
