@@ -15,7 +15,6 @@ from functools import lru_cache
 from itertools import groupby, islice
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
