@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airq.operators.columns import MissingColumnError, bind_columns, normalize_headers
-from airq.operators.detect import FIELDS, SERVING_ALIASES, detect_and_load, file_columns
+from airq.operators.detect import FIELDS, SERVING_ALIASES, detect_and_load
 from airq.plans import publish
 from airq.plans.tables import table
 from airq.schema import PRODUCER_ALIASES
