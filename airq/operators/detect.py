@@ -103,19 +103,22 @@ def csv_rows(lines: DataFrame, files: DataFrame, order: Column | str, aliases: M
     return split.select("file_name", *[csv_field(F.col("fields"), F.get("positions", F.lit(i))).alias(f) for i, f in enumerate(aliases)])
 
 
-def detect_and_load(lines: DataFrame, order: Column | str, files: DataFrame | None = None) -> DataFrame:
+def detect_and_load(
+    lines: DataFrame, order: Column | str, files: DataFrame | None = None,
+    aliases: Mapping[str, Sequence[str]] = SERVING_ALIASES, required: Sequence[str] = SERVING_REQUIRED,
+) -> DataFrame:
     """Six serving fields from every data line, each file read in its detected format.
 
     ``order`` gives the line order within a file (a byte offset or row
     index). JSON files take ``event_time``, then ``timestamp``, for the time.
     CSV header rows (and repeats of them) are skipped; a CSV header lacking a
-    required column fails, listing the columns it has.
+    required column fails, listing the columns it has. ``aliases`` must be those that ``files`` was made with.
     """
     o = F.col(order) if isinstance(order, str) else order
     lines = lines.where(~F.col("file_name").rlike(r"(^|/)[_.]"))
-    files = file_columns(lines, o) if files is None else files
-    require_columns(files, SERVING_ALIASES, SERVING_REQUIRED)
-    rows = csv_rows(lines, files, o, SERVING_ALIASES).withColumnRenamed("time", "event_time")
+    files = file_columns(lines, o, aliases) if files is None else files
+    require_columns(files, aliases, required)
+    rows = csv_rows(lines, files, o, aliases).withColumnRenamed("time", "event_time")
     text = line_text()
     objects = lines.where(text != "").join(files.where("format = 'json'").select("file_name"), "file_name")
     parsed = objects.select("file_name", F.from_json(text, _JSON_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("j"))

@@ -68,8 +68,8 @@ def write_sorted_table(df: DataFrame, path: str, key: str) -> None:
 def write_partitioned_table(df: DataFrame, path: str, by: str, cluster: Sequence[str] = ()) -> None:
     """A Parquet table partitioned by ``by``; null values land in their own partition.
 
-    Rows are range-partitioned on ``by`` plus ``cluster`` columns first, so a
-    large day is split across many tasks while each task writes few folders.
+    Rows are brought together by ``by``, a large day still being split across
+    tasks while each task writes few folders, and sorted by the ``cluster`` columns in
+    each file. Unlike range partitioning this needs no first pass over the rows.
     """
-    out = df.repartitionByRange(by, *cluster) if cluster else df
-    out.write.partitionBy(by).parquet(path)
+    df.hint("rebalance", by).sortWithinPartitions(by, *cluster).write.partitionBy(by).parquet(path)

@@ -43,13 +43,22 @@ def written_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame])
     return path
 
 
+def finished(spark: SparkSession, out: str, names: str = "*") -> list[str]:
+    """The folders under ``out`` that are marked as done, in name order."""
+    at, store = _store(spark, out)
+    marks = store.globStatus(at(f"{out}/{names}/{DONE}")) or []
+    return sorted(f"{out}/{m.getPath().getParent().getName()}" for m in marks)
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    at, store = _store(spark, folder)
+    store.create(at(f"{folder}/{DONE}")).close()
+
+
 def latest_folder(spark: SparkSession, out: str, before: int | None = None) -> str | None:
     """The folder of the last finished micro-batch under ``out``, or of the last one before number ``before``."""
-    at, store = _store(spark, out)
-    marks = store.globStatus(at(f"{out}/epoch-*/{DONE}")) or []
-    names = [m.getPath().getParent().getName() for m in marks]
-    names = [n for n in names if before is None or int(n.split("-")[1]) < before]
-    return f"{out}/{max(names)}" if names else None
+    folders = finished(spark, out, "epoch-*")
+    return max((f for f in folders if before is None or int(f.rsplit("/", 1)[1].split("-")[1]) < before), default=None)
 
 
 def epoch_writer(out: str, write: Callable[[DataFrame, str, str | None], None]) -> Callable[[DataFrame, int], None]:
@@ -63,8 +72,7 @@ def epoch_writer(out: str, write: Callable[[DataFrame, str, str | None], None])
         spark = batch.sparkSession
         folder = f"{out}/epoch-{epoch:012d}-{uuid.uuid4().hex[:8]}"  # a new one for each attempt
         write(batch, folder, latest_folder(spark, out, epoch))
-        at, store = _store(spark, out)
-        store.create(at(f"{folder}/{DONE}")).close()
+        mark_finished(spark, folder)
         written.append(folder)
         while len(written) > KEPT:
             remove(spark, written.pop(0))
