@@ -111,22 +111,23 @@ def grow_top(lists: DataFrame) -> tuple[ContextTree, int, int]:
     return ContextTree.join(step_levels((steps[1:], zeros[1:], ones[1:]), BRANCH - 1), longer[1:]), int(zeros[0]), int(ones[0])
 
 
-def text_score(words: list[bytes], scores: np.ndarray, patience: float = PATIENCE) -> float:
-    """The log10 probability of a text whose own words count for what follows them.
+def text_scores(ids: np.ndarray, text: np.ndarray, scores: np.ndarray, patience: float = PATIENCE) -> np.ndarray:
+    """The log10 probability of every word of some texts, whose own words count for what follows them.
 
+    ``ids`` are the words as numbers and ``text`` is the number, from 0, of the text that each is in.
     A word that has come ``m`` times in the ``n`` words before it is expected
     with ``(m + patience * p) / (n + patience)``, ``p`` being the byte model's
     probability of the word at this place, in ``scores`` as log10.
     """
-    seen: dict[bytes, int] = {}
-    before = np.empty(len(words))
-    for i, word in enumerate(words):
-        before[i] = often = seen.get(word, 0)
-        seen[word] = often + 1
-    again = before > 0
+    place = np.arange(len(ids))
+    order = np.lexsort((ids, text))  # stable, so equal words of a text stay in their order
+    new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(text[order]) != 0))
+    before = np.empty(len(ids))
+    before[order] = place - np.maximum.accumulate(np.where(new, place, 0))
     total = scores + math.log10(patience)
+    again = before > 0
     total[again] = np.log10(before[again] + patience * 10 ** scores[again])
-    return float((total - np.log10(np.arange(len(words)) + patience)).sum())
+    return total - np.log10(place - np.searchsorted(text, text) + patience)
 
 
 def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,7 +199,11 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
     answers = lists.groupBy("branch").applyInArrow(answer, "block long, codes binary, scores binary, words binary, often binary")
 
     def score_block(block: pa.Table, parts: pa.Table) -> pa.Table:
-        counts = word_totals(parts)
+        totals = word_totals(parts)
+        often = np.fromiter(totals.values(), np.int64, len(totals))
+        number = dict(zip(totals, range(len(totals))))
+        del totals
+        bases = np.log10((often + 1) / (trained + distinct + 1))
         codes = np.concatenate([unpacked(c.as_py()) for c in parts.column("codes")])
         scores = np.concatenate([from_planes(s.as_py()) for s in parts.column("scores")]) / -FINE
         order = np.argsort(codes)
@@ -207,17 +212,17 @@ def score_likelihood(docs: DataFrame, learned: Column, key: str = "doc_id", text
         for piece in pieces(words_of(t.as_py()) for t in block.column("text")):
             here, at = np.unique(coded_bytes([b" ".join(t) for t in piece])[0], return_inverse=True)
             steps = scores[np.searchsorted(codes, here)][at]
-            ends = np.cumsum([len(w) + 1 for t in piece for w in t])
-            each = np.add.reduceat(steps, np.concatenate([[0], ends[:-1]]))
-            start = 0
-            for t in piece:
-                own = Counter(t)
-                base = sum(n * math.log10((counts[w] + 1) / (trained + distinct + 1)) for w, n in own.items())
-                mine = each[start : start + len(t)]
-                bits = -mine.sum() * math.log2(10) / (sum(map(len, t)) + len(t))
-                out.append((len(t), sum(n for w, n in own.items() if counts[w]), base, text_score(t, mine), bits))
-                start += len(t)
-        tokens, seen, bases, values, bits = zip(*out) if out else [[]] * 5
+            words = [w for t in piece for w in t]
+            sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+            ends = np.cumsum(sizes)
+            each = np.add.reduceat(steps, ends - sizes)
+            ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+            lengths = np.fromiter(map(len, piece), np.int64, len(piece))
+            text, starts = np.repeat(np.arange(len(piece)), lengths), np.cumsum(lengths) - lengths
+            values = (often[ids] > 0, bases[ids], text_scores(ids, text, each), each, sizes)
+            known, base, score, bytewise, size = (np.add.reduceat(v, starts, dtype=np.int64 if v.dtype == bool else None) for v in values)
+            out.append((lengths, known, base, score, -bytewise * math.log2(10) / size))
+        tokens, seen, bases, values, bits = map(np.concatenate, zip(*out)) if out else [[]] * 5
         return pa.table([
             block.column("key"), pa.array(tokens, pa.int64()), pa.array(seen, pa.int64()),
             *(pa.array(c, pa.float64()) for c in (bases, values, bits)),

@@ -54,12 +54,12 @@ def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
     text = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     codes = text.copy()
     for back in range(1, DEPTH + 1):
-        earlier = np.zeros_like(text)
-        earlier[back:] = text[:-back]
-        codes |= np.where(place >= back, earlier, 0) << 8 * back
+        codes[back:] |= text[:-back] << 8 * back
+    starts = np.cumsum(sizes) - sizes
+    for place in range(DEPTH):  # these see what lies before the start
+        codes[starts[sizes > place] + place] &= (1 << 8 * (place + 1)) - 1
     return codes, owner
 
 
