@@ -35,7 +35,8 @@ MESSAGES_FILE = "sensor_messages.parquet"
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_stream(spark, data_dir, glob=MESSAGES_FILE)
+    # As a pattern the path can name a single file or a folder of part files; a plain path must be a folder.
+    return message_stream(spark, f"{data_dir.rstrip('/')}/{{{MESSAGES_FILE}}}")
 
 
 def stream_ingest_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
