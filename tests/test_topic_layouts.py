@@ -12,7 +12,11 @@ from airq.schema import MESSAGE_SCHEMA
 from airq.streaming import jobs
 from airq.streaming.serving import ROWS
 
-JOBS = ["stream_ingest_to_lake", "stream_dedup_within_watermark"]
+JOBS = [
+    "stream_ingest_to_lake",
+    "stream_dedup_within_watermark",
+    "stream_ingest_audit",
+]
 
 
 def _write(spark, rows, schema, folder, name, parts):
