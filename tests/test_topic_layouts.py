@@ -16,6 +16,7 @@ JOBS = [
     "stream_ingest_to_lake",
     "stream_dedup_within_watermark",
     "stream_ingest_audit",
+    "stream_hourly_pm25",
 ]
 
 
