@@ -17,6 +17,7 @@ JOBS = [
     "stream_dedup_within_watermark",
     "stream_ingest_audit",
     "stream_hourly_pm25",
+    "stream_live_dashboard",
 ]
 
 
