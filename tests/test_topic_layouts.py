@@ -18,6 +18,7 @@ JOBS = [
     "stream_ingest_audit",
     "stream_hourly_pm25",
     "stream_live_dashboard",
+    "stream_live_kpis",
 ]
 
 
