@@ -19,6 +19,7 @@ JOBS = [
     "stream_hourly_pm25",
     "stream_live_dashboard",
     "stream_live_kpis",
+    "stream_live_top_exceedance_sensors",
 ]
 
 
