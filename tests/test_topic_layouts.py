@@ -21,6 +21,7 @@ JOBS = [
     "stream_live_kpis",
     "stream_live_top_exceedance_sensors",
     "stream_live_top_pm25_sensors",
+    "stream_sensor_exceedances",
 ]
 
 
