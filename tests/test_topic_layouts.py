@@ -23,6 +23,7 @@ JOBS = [
     "stream_live_top_pm25_sensors",
     "stream_sensor_exceedances",
     "stream_sensor_averages",
+    "stream_serving_load",
 ]
 
 
