@@ -37,13 +37,15 @@ def lake_events(lines: DataFrame, strict: bool = False) -> DataFrame:
     """
     schema = T.StructType(LAKE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
     opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    parsed = F.from_json(F.col("line"), schema, opts)
+    # A projection of its own, so that each line is parsed once and not once per field.
     # A value of the wrong type (a quoted number, say) leaves the line well-formed.
-    ok = is_json_object(F.col("line"))
-    bad = F.col("line")
+    read = lines.where(data_file("file_name")).select(
+        "file_name", "line", F.from_json("line", schema, opts).alias("_parsed"), is_json_object(F.col("line")).alias("_ok")
+    )
+    parsed, ok, bad = F.col("_parsed"), F.col("_ok"), F.col("line")
     if strict:
         bad = F.raise_error(F.concat(F.lit("malformed lake line in "), F.col("file_name"), F.lit(": "), F.col("line")))
-    return lines.where(data_file("file_name")).select(
+    return read.select(
         "file_name",
         *[F.when(ok, parsed[c]).alias(c) for c in LAKE_COLUMNS],
         F.when(~ok, bad).cast("string").alias("raw_value"),

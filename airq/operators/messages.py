@@ -34,9 +34,12 @@ def decode_payloads(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> Da
     null, infinities stay); a missing key, JSON null or a quoted number gives
     null. A null, non-UTF-8 or malformed value gives nine nulls.
     """
-    text = payload_text("value")
-    ev = F.from_json(F.when(is_json_object(text), text), EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
-    return messages.select(
+    payload = payload_text("value")
+    event = F.from_json(F.when(is_json_object(payload), payload), EVENT_SCHEMA, {"allowNonNumericNumbers": "true"})
+    # A projection of its own, so that each payload is parsed once and not once per field.
+    parsed = messages.select(*keep, payload.alias("_text"), event.alias("_event"))
+    text, ev = F.col("_text"), F.col("_event")
+    return parsed.select(
         *keep,
         *[ev[f].alias(f) for f in EVENT_FIELDS[:3]],
         *[_json_number(ev[f], text, f).alias(f) for f in _NUMBER_FIELDS],

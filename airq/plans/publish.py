@@ -123,7 +123,8 @@ def run_end_to_end(raw: DataFrame, serving: DataFrame, root: str, topic: str = "
     start_ingest(
         message_stream(spark, f"{root}/topic"), f"{root}/lake", f"{root}/_checkpoints/raw_events", available_now=True
     ).awaitTermination()
-    events = read_lake(spark, f"{root}/lake")
+    read_lake(spark, f"{root}/lake").write.parquet(f"{root}/events")  # parsed once for both steps below
+    events = spark.read.parquet(f"{root}/events")
     indicator_rows = run_lake_indicators(events, f"{root}/indicators")
     load = run_serving_load(events, serving, f"{root}/serving")
     return {"indicators": indicator_rows, "serving": load}
